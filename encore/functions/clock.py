@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def epoch() -> Column:
+    """The zone-less epoch, 1970-01-01 00:00:00."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: str | Column) -> Column:
@@ -30,12 +33,12 @@ def epoch_seconds(ts: str | Column) -> Column:
 
 def start_time(ts: str | Column) -> Column:
     """Epoch milliseconds to a whole-second zone-less timestamp."""
-    return F.timestamp_add("SECOND", epoch_seconds(ts), EPOCH)
+    return F.timestamp_add("SECOND", epoch_seconds(ts), epoch())
 
 
 def millis_time(ts: str | Column) -> Column:
     """Epoch milliseconds to a zone-less timestamp that keeps the milliseconds."""
-    return F.timestamp_add("MILLISECOND", _col(ts), EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(ts), epoch())
 
 
 def start_text(ts: str | Column) -> Column:

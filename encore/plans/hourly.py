@@ -53,7 +53,12 @@ def fact_hourly(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
 def users_hourly(logs: DataFrame) -> DataFrame:
     """Distinct user rows from plays with an integer user id."""
-    plays = stage_events(logs).filter(is_play())
+    return users_hourly_from_staged(stage_events(logs))
+
+
+def users_hourly_from_staged(events: DataFrame) -> DataFrame:
+    """Distinct user rows from staged plays."""
+    plays = events.filter(is_play())
     return plays.select(
         F.col("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),

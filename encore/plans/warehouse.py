@@ -21,10 +21,10 @@ CANDIDATE_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "
 FACT_REQUIRED = ["user_id", "song_id", "artist_id"]
 
 
-def fact_candidates(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Distinct title-matched candidate rows, without the key."""
-    events = stage_events(logs).withColumn("start_time", start_time("ts"))
-    matched = match_catalogue(events, clean_songs(songs), "title", "inner")
+def fact_candidates_from_staged(events: DataFrame, cleaned_songs: DataFrame) -> DataFrame:
+    """Distinct title-matched candidate rows, without the key, from staged events and songs."""
+    events = events.withColumn("start_time", start_time("ts"))
+    matched = match_catalogue(events, cleaned_songs, "title", "inner")
     return matched.select(
         "start_time",
         F.col("userId").alias("user_id"),
@@ -37,6 +37,11 @@ def fact_candidates(logs: DataFrame, songs: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def fact_candidates(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """Distinct title-matched candidate rows, without the key."""
+    return fact_candidates_from_staged(stage_events(logs), clean_songs(songs))
+
+
 def fact_warehouse(logs: DataFrame, songs: DataFrame) -> DataFrame:
     """Title-matched, de-duplicated fact with a dense identity key from 0.
 
@@ -48,9 +53,9 @@ def fact_warehouse(logs: DataFrame, songs: DataFrame) -> DataFrame:
     return keyed.select("songplay_id", *CANDIDATE_COLUMNS)
 
 
-def users_warehouse(logs: DataFrame) -> DataFrame:
-    """Distinct user rows from every event that carries a user."""
-    return stage_events(logs).filter(F.col("userId").isNotNull()).select(
+def users_from_staged(events: DataFrame) -> DataFrame:
+    """Distinct user rows from every staged event that carries a user."""
+    return events.filter(F.col("userId").isNotNull()).select(
         F.col("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
@@ -59,20 +64,35 @@ def users_warehouse(logs: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def users_warehouse(logs: DataFrame) -> DataFrame:
+    """Distinct user rows from every event that carries a user."""
+    return users_from_staged(stage_events(logs))
+
+
+def songs_from_staged(cleaned_songs: DataFrame) -> DataFrame:
+    return cleaned_songs.select(
+        "song_id", "title", "artist_id", F.col("year").cast("int").alias("year"), "duration"
+    ).distinct()
+
+
 def songs_warehouse(songs: DataFrame) -> DataFrame:
     """Distinct song rows from the cleaned catalogue; unknown year 0 kept."""
-    return clean_songs(songs).select("song_id", "title", "artist_id", F.col("year").cast("int").alias("year"), "duration").distinct()
+    return songs_from_staged(clean_songs(songs))
 
 
-def artists_warehouse(songs: DataFrame, check: bool = True) -> DataFrame:
-    """Distinct artist rows after blank cleaning; fails on a NULL name."""
-    out = clean_songs(songs).select(
+def artists_from_staged(cleaned_songs: DataFrame) -> DataFrame:
+    return cleaned_songs.select(
         "artist_id",
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"),
     ).distinct()
+
+
+def artists_warehouse(songs: DataFrame, check: bool = True) -> DataFrame:
+    """Distinct artist rows after blank cleaning; fails on a NULL name."""
+    out = artists_from_staged(clean_songs(songs))
     if check:
         require_not_null(out, ["artist_id", "name"], "artist")
     return out
