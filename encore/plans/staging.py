@@ -35,10 +35,15 @@ def log_reject_reason(width: int = TEXT_WIDTH_BYTES) -> Column:
     )
 
 
-def stage_events(logs: DataFrame, width: int = TEXT_WIDTH_BYTES) -> DataFrame:
-    """Typed log staging rows (the 18 keys, ``userId`` as an integer), rejects left out."""
+def stage_events(logs: DataFrame, width: int = TEXT_WIDTH_BYTES, keep: list[str] | None = None) -> DataFrame:
+    """Typed log staging rows (the 18 keys, ``userId`` as an integer), rejects left out.
+
+    ``keep`` names extra source columns to carry along (such as the log file).
+    """
     typed = logs.filter(log_reject_reason(width).isNull())
-    return typed.select(*[user_id("userId").alias("userId") if k == "userId" else F.col(k) for k in LOG_KEYS])
+    return typed.select(
+        *[user_id("userId").alias("userId") if k == "userId" else F.col(k) for k in LOG_KEYS], *(keep or [])
+    )
 
 
 def log_rejects(logs: DataFrame, width: int = TEXT_WIDTH_BYTES) -> DataFrame:
