@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.jobs._sql import START_TIME, USER_ID
-from encore.plans import audience, delivery, listening, sessions
+from encore.plans import audience, delivery, listening, models, sessions
 from encore.sources.tables import read_logs, read_songs
 
 
@@ -237,3 +237,13 @@ SELECT c.user_id, make_timestamp(c.c.ts * 1000) AS cancelled_at, c.c.level AS le
 FROM c
 """
 
+
+
+def upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per free user: behaviour features, whether they upgraded, and a model's upgrade score."""
+    return models.upgrade_propensity(read_logs(spark, folder))
+
+
+def listener_song_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener: the top ten catalogue songs they have not played, by implicit ALS."""
+    return models.listener_song_factors(read_logs(spark, folder), read_songs(spark, folder), k=10)
