@@ -59,7 +59,7 @@ def analytic_user_id(c: str = "userId") -> Column:
 
 def songs_within_width(songs: DataFrame, width: int = TEXT_WIDTH_BYTES) -> DataFrame:
     """Catalogue records whose staged text all fits the column width."""
-    return songs.filter(~any_over_width(STAGED_SONG_TEXT, width))
+    return songs.filter(~any_over_width([c for c in STAGED_SONG_TEXT if c in songs.columns], width))
 
 
 def clean_songs(songs: DataFrame, width: int = TEXT_WIDTH_BYTES) -> DataFrame:
