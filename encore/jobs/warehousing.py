@@ -182,7 +182,7 @@ def lake_overwrite_rerun(spark: SparkSession, folder: str) -> DataFrame:
 def write_songs_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """Songs written partitioned by year and artist, read back with the declared schema."""
     path = new_run_dir(spark, "songs-partitioned") + "/song_table"
-    write_parquet(lake.songs_lake(read_songs(spark, folder)), path, partition_by=["year", "artist_id"])
+    write_parquet(lake.songs_lake(read_songs(spark, folder)), path, partition_by=["year", "artist_id"], spread_by=["song_id"])
     return read_parquet(spark, path, LAKE_SONGS).select("song_id", "title", "artist_id", "year", "duration")
 
 

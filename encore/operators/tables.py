@@ -126,18 +126,26 @@ class TableSet:
 
 
 def write_parquet(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    spread_by: Sequence[str] = (),
 ) -> None:
     """Write a Parquet dataset, replacing earlier output by default.
 
-    Partitioned writes are rebalanced on the partition columns so each
-    partition directory is written by few tasks instead of every task
-    writing a small file into every directory; adaptive execution splits a
-    hot partition value (one artist with a third of the rows) over several
-    tasks and files instead of one.
+    Partitioned writes are range-partitioned on the partition columns
+    followed by ``spread_by`` (a column that varies within a partition value,
+    such as the row's id). Each task then writes a contiguous run of
+    partition directories, one file each, and a hot partition value (one
+    artist with a third of the rows) is split over several tasks by the
+    range bounds, which are sampled over the whole key.
     """
-    writer_input = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_input.write.mode(mode)
+    out = df
+    if partition_by:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartitionByRange(tasks, *partition_by, *spread_by)
+    writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

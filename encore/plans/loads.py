@@ -231,14 +231,16 @@ def run_lake_load(
     the table paths.
     """
     paths = {name: f"{output.rstrip('/')}/{name}" for name in LAKE_TABLES}
-    write_parquet(lake.songs_lake(songs), paths["song_table"], partition_by=["year", "artist_id"])
+    write_parquet(lake.songs_lake(songs), paths["song_table"], partition_by=["year", "artist_id"], spread_by=["song_id"])
     write_parquet(lake.artists_lake(songs), paths["artist_table"])
     write_parquet(lake.users_lake(logs), paths["users_table"])
     time_rows = lake.time_lake(logs, ordered=not plays_by_month)
     plays = lake.fact_lake(logs, songs)
     if plays_by_month:
-        write_parquet(time_rows, paths["time_table"], partition_by=["year", "month"])
-        write_parquet(with_play_month(plays), paths["songplays_table"], partition_by=["year", "month"])
+        write_parquet(time_rows, paths["time_table"], partition_by=["year", "month"], spread_by=["start_time"])
+        write_parquet(
+            with_play_month(plays), paths["songplays_table"], partition_by=["year", "month"], spread_by=["songplay_id"]
+        )
     else:
         write_parquet(time_rows, paths["time_table"])
         write_parquet(plays, paths["songplays_table"])
