@@ -106,7 +106,7 @@ def identity_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
     november = keyed.filter(F.col("_month") == "2018-11").drop("_month").distinct()
     december = keyed.filter(F.col("_month") == "2018-12").drop("_month").distinct()
-    first = with_identity(november, "row_key", start=0).checkpoint(eager=True)
+    first = with_identity(november, "row_key", start=0)
     stored_max = first.agg(F.max("row_key")).first()[0]
     second = with_identity(december, "row_key", start=(stored_max + 1) if stored_max is not None else 0)
     return first.unionByName(second).select("user_id", "session_id", "ts", "row_key")

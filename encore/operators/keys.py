@@ -27,14 +27,18 @@ def unique_ids(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def with_identity(df: DataFrame, name: str, start: int = 0) -> DataFrame:
+def with_identity(df: DataFrame, name: str, start: int = 0, checkpointed: bool = False) -> DataFrame:
     """Add ``name`` numbering the rows exactly ``start`` .. ``start + n - 1``.
 
     Which row gets which number is open. The input is checkpointed first so the
-    counting pass and the numbering pass see identical partitions.
+    counting pass and the numbering pass see identical partitions; pass
+    ``checkpointed=True`` when ``df`` already is a checkpoint.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    if checkpointed:
+        fixed = df
+    else:
+        ensure_checkpoint_dir(df.sparkSession)
+        fixed = df.checkpoint(eager=True)
     tagged = fixed.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a window over this tiny table is cheap.

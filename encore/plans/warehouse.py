@@ -16,6 +16,7 @@ from encore.operators.joins import match_catalogue
 from encore.operators.keys import with_identity
 from encore.operators.quality import require_not_null
 from encore.plans.staging import clean_songs, stage_events
+from encore.session import ensure_checkpoint_dir
 
 CANDIDATE_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 FACT_REQUIRED = ["user_id", "song_id", "artist_id"]
@@ -47,9 +48,11 @@ def fact_warehouse(logs: DataFrame, songs: DataFrame) -> DataFrame:
 
     Fails when a row would put NULL into user_id, song_id or artist_id.
     """
-    candidates = fact_candidates(logs, songs)
+    ensure_checkpoint_dir(logs.sparkSession)
+    # Computed once: the NOT NULL check and the numbering both read the checkpoint.
+    candidates = fact_candidates(logs, songs).checkpoint(eager=True)
     require_not_null(candidates, FACT_REQUIRED, "songplay")
-    keyed = with_identity(candidates, "songplay_id", start=0)
+    keyed = with_identity(candidates, "songplay_id", start=0, checkpointed=True)
     return keyed.select("songplay_id", *CANDIDATE_COLUMNS)
 
 
