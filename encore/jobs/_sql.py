@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that tests run beside each job.
+"""Shared fragments of the SQL (DuckDB dialect) that states what each job returns; tests run it beside the job.
 
 The fragments restate the staging rules once so that each job's SQL reads as
 the definition of what the job returns.

@@ -66,6 +66,27 @@ def create_star_tables(spark: SparkSession, folder: str) -> DataFrame:
     return widths.join(counts, "table_name").select("table_name", "column_count", "row_count")
 
 
+def reset_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop and recreate the hourly tables after a load, then load again.
+
+    Returns, per table, the rows after the first load, right after the reset
+    (always 0) and after the reload (equal to the first load: nothing survives
+    a reset).
+    """
+    logs, songs = _inputs(spark, folder)
+    rules = read_table(spark, folder, QUALITY_RULES)
+    load = HourlyLoad(_tables(spark, "reset"))
+    load.run(logs, songs, rules, gate=True)
+    first = load.counts().withColumnRenamed("row_count", "first_load")
+    load.tables.drop_and_create(HOURLY_TABLES)
+    emptied = load.counts().withColumnRenamed("row_count", "after_reset")
+    load.run(logs, songs, rules, gate=True)
+    again = load.counts().withColumnRenamed("row_count", "after_reload")
+    return first.join(emptied, "table_name").join(again, "table_name").select(
+        "table_name", "first_load", "after_reset", "after_reload"
+    )
+
+
 def repeated_append_runs(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Row counts after each of several hourly runs over unchanged input."""
     logs, songs = _inputs(spark, folder)

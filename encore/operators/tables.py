@@ -48,15 +48,27 @@ class TableSet:
         return self.spark.catalog.tableExists(table, self.database)
 
     def create_if_missing(self, specs: Mapping[str, T.StructType]) -> None:
-        """Create each table that does not exist yet; existing tables and rows are kept."""
+        """Create each table that does not exist yet; existing tables and rows are kept.
+
+        Tables are stored at an explicit location below the root, so dropping
+        a table from the catalog never deletes its files.
+        """
         for table, schema in specs.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet")
+            self._create(table, schema, f"{self.root}/{table}")
+
+    def _create(self, table: str, schema: T.StructType, location: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet LOCATION '{location}'"
+        )
 
     def drop_and_create(self, specs: Mapping[str, T.StructType]) -> None:
-        """Drop the tables if present, then create them empty."""
-        for table in specs:
+        """Drop the tables if present, then create them empty at fresh locations.
+
+        Earlier files stay where they are; the recreated tables start empty.
+        """
+        for table, schema in specs.items():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.create_if_missing(specs)
+            self._create(table, schema, f"{self.root}/{table}-{uuid.uuid4().hex[:8]}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))

@@ -139,3 +139,11 @@ def test_replay_in_waves_equals_snapshot_replay(spark, sf0001):
     ra = sorted(map(tuple, inc.read_hourly_fact(spark, a).collect()), key=str)
     rb = sorted(map(tuple, inc.read_hourly_fact(spark, b).collect()), key=str)
     assert ra == rb and len(ra) > 0
+
+
+def test_reset_empties_and_reload_holds_one_load(spark, sf0001):
+    rows = warehousing.reset_star_tables(spark, sf0001).collect()
+    assert len(rows) == 7
+    for r in rows:
+        assert r["after_reset"] == 0
+        assert r["after_reload"] == r["first_load"]
