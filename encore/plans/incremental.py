@@ -63,6 +63,7 @@ def replace_hours(
     Partitions of other hours are kept. An hour with no plays writes nothing.
     """
     rows = hour_rows(spark, logs, songs, hours)
+    # Rebalancing on the hour lets adaptive execution split a busy hour and merge quiet ones.
     (
         rows.hint("rebalance", "hour_start")
         .write.mode("overwrite")
