@@ -77,26 +77,3 @@ def match_catalogue(
     joined = events.join(side, match_condition(rule, song, artist, length), how)
     helpers = [c for c in ("_cat_title", "_cat_artist", "_cat_duration", "_cat_whole", "_ev_whole") if c in joined.columns]
     return joined.drop(*helpers)
-
-
-def signature_flags(signatures: DataFrame, songs: DataFrame, rules: tuple[str, ...] = RULES) -> DataFrame:
-    """Flag, per distinct (song, artist, length) signature, whether each rule finds a match.
-
-    Matching depends only on these three event values, so analytics first
-    aggregate events down to their signatures (a partial aggregation that
-    shrinks the data before any shuffle) and match each signature once; a
-    repeated catalogue record never counts twice.
-    """
-    sig_cols = ["song", "artist", "length"]
-    sigs = signatures.select(*sig_cols).distinct()
-    out = sigs
-    for rule in rules:
-        side = _catalogue_side(songs, rule)
-        probe = sigs.withColumn("_ev_whole", round_whole("length")) if rule == "rounded" else sigs
-        hits = probe.join(side, match_condition(rule), "left_semi").select(
-            *[F.col(c).alias(f"_hit_{c}") for c in sig_cols]
-        ).withColumn(f"{rule}_matched", F.lit(True))
-        cond = [F.col(c).eqNullSafe(F.col(f"_hit_{c}")) for c in sig_cols]
-        out = out.join(hits, cond[0] & cond[1] & cond[2], "left").drop(*[f"_hit_{c}" for c in sig_cols])
-        out = out.fillna(False, subset=[f"{rule}_matched"])
-    return out

@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from encore.session import ensure_checkpoint_dir
+
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str = "rank") -> DataFrame:
     """Rows whose rank by ``value`` (descending) is at most ``k``; ties at the boundary kept.
 
     rank is 1 plus the number of rows with a larger value. NULL values are not ranked.
+    The input (typically one aggregated row per key) is checkpointed once, so
+    finding the threshold, keeping rows and ranking them do not recompute it.
     """
-    ranked_input = df.filter(F.col(value).isNotNull())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranked_input = df.filter(F.col(value).isNotNull()).checkpoint(eager=True)
     threshold = ranked_input.orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).scalar()
     kept = ranked_input.filter(F.col(value) >= threshold)
     # At most k distinct values are kept, so this table is bounded by k rows.

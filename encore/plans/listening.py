@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from encore.functions.clock import calendar_columns, event_date, start_time, weekday_zero
 from encore.functions.numeric import round_whole
-from encore.operators.joins import signature_flags
 from encore.operators.ranking import top_k_with_ties
 from encore.plans.staging import analytic_user_id, is_play
 
@@ -99,20 +98,29 @@ def level_mix_by_day(logs: DataFrame) -> DataFrame:
 
 
 def catalogue_match_rate(logs: DataFrame, songs: DataFrame) -> DataFrame:
-    """Per UTC date: plays and how many each matching rule links to the catalogue."""
+    """Per UTC date: plays and how many each matching rule links to the catalogue.
+
+    Plays are counted once per (date, song, artist, length) in a single pass
+    over the log; each rule is then a left join with the rule's distinct
+    catalogue keys, so a play counts at most once per rule however many
+    records match it.
+    """
     per_sig = logs.filter(is_play()).groupBy(
         event_date("ts").alias("event_date"), "song", "artist", "length"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    flags = signature_flags(per_sig, songs).select(
-        F.col("song").alias("_s"), F.col("artist").alias("_a"), F.col("length").alias("_l"),
-        "title_matched", "exact_matched", "rounded_matched",
-    )
-    cond = (
-        per_sig["song"].eqNullSafe(flags["_s"]) & per_sig["artist"].eqNullSafe(flags["_a"])
-        & per_sig["length"].eqNullSafe(flags["_l"])
+    ).agg(F.count(F.lit(1)).alias("n")).withColumn("_whole", round_whole("length"))
+    title_keys = songs.select(F.col("title").alias("song")).distinct().withColumn("title_matched", F.lit(True))
+    exact_keys = songs.select(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")
+    ).distinct().withColumn("exact_matched", F.lit(True))
+    rounded_keys = songs.select(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), round_whole("duration").alias("_whole")
+    ).distinct().withColumn("rounded_matched", F.lit(True))
+    flagged = (
+        per_sig.join(title_keys, "song", "left")
+        .join(exact_keys, ["song", "artist", "length"], "left")
+        .join(rounded_keys, ["song", "artist", "_whole"], "left")
     )
-    joined = per_sig.join(flags, cond, "left")
-    return joined.groupBy("event_date").agg(
+    return flagged.groupBy("event_date").agg(
         F.sum("n").alias("plays"),
         *[
             F.coalesce(F.sum(F.when(F.col(f"{r}_matched"), F.col("n"))), F.lit(0)).cast("long").alias(f"{r}_matched")

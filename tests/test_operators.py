@@ -200,3 +200,20 @@ def test_session_length_quantiles_within_rank_error(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, f"{col} is not a session value"
             assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_user_merge_is_order_free_and_idempotent(spark, sf0001):
+    logs = spark.read.parquet(f"{sf0001}/log_events.parquet")
+    updates = audience.daily_user_updates(logs).checkpoint(eager=True)
+    dates = sorted(r[0] for r in updates.select("event_date").distinct().collect())
+    rnd = random.Random(9)
+    order = dates[:]
+    rnd.shuffle(order)
+    order.insert(3, order[0])  # one day merged twice
+    target = updates.select(*audience.USER_COLUMNS).limit(0)
+    for i, d in enumerate(order):
+        target = audience.merge_users(target, updates.filter(updates.event_date == d))
+        if i % 10 == 9:
+            target = target.checkpoint(eager=True)
+    one_shot = audience.merge_users(updates.select(*audience.USER_COLUMNS).limit(0), updates)
+    assert sorted(map(tuple, target.collect())) == sorted(map(tuple, one_shot.collect()))
