@@ -4,15 +4,16 @@ A :class:`TableSet` is one database of Parquet tables under a root folder in
 the session catalog. Loads are plain Spark SQL table writes:
 
 * ``append`` - ``INSERT INTO`` by position (the hourly and warehouse default);
-* ``replace`` - validate the new rows first, then ``INSERT OVERWRITE``, so a
-  load that fails its checks leaves the old rows in place;
+* ``replace`` - write the new rows to a fresh folder, validate them there,
+  then switch the table to that folder, so a load that fails its checks
+  leaves the old rows in place;
 * ``insert_by_position`` - value i goes to the i-th listed column, cast to the
   column's type, with an omitted identity column generated after the stored
   maximum.
 
-Parquet tables have no transactions: an overwrite that dies part-way through
-its write is not rolled back. Validation therefore always runs before the old
-rows are dropped, and a plan never overwrites a table it also reads.
+Parquet tables have no transactions, so a replace never overwrites files in
+place: the switch to a fully written and validated folder is a single catalog
+update, and a plan never overwrites a table it also reads.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.keys import with_identity
-from encore.session import ensure_checkpoint_dir
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -92,15 +92,20 @@ class TableSet:
     ) -> None:
         """Replace the table's rows with ``rows`` after ``validate`` accepts them.
 
-        The new rows are computed and checkpointed to the shared folder first,
-        so a failing computation or a ``validate`` that raises happens before
-        anything is dropped and the table still holds its previous rows.
+        The new rows are written once, to a fresh folder, and validated there;
+        only then is the table switched to the new folder, a catalog change.
+        A load that fails while computing, writing or validating leaves the
+        table on its previous rows, and no earlier file is deleted.
         """
-        ensure_checkpoint_dir(self.spark)
-        ready = self.conform(table, rows).checkpoint(eager=True)
+        conformed = self.conform(table, rows)
+        schema = self.table(table).schema
+        version = f"{self.root}/{table}-{uuid.uuid4().hex[:12]}"
+        conformed.write.mode("errorifexists").parquet(version)
+        written = self.spark.read.schema(schema).parquet(version)
         if validate is not None:
-            validate(ready)
-        ready.write.insertInto(self.name(table), overwrite=True)
+            validate(written)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{version}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
     def insert_by_position(
         self, table: str, rows: DataFrame, columns: Sequence[str], identity: str | None = None, seed: int = 0

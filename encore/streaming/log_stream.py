@@ -58,16 +58,21 @@ def load_new_log_files(
     """
     logs = read_log_stream(spark, source, max_files_per_trigger)
     plays = stage_events(logs, keep=["log_file"]).filter(is_play()).withColumn("start_time", start_time("ts"))
-    fact = fact_from_staged(plays, songs, extra=["log_file"])
-    query = (
-        fact.writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    # The catalogue is static during the run: keep it for every micro-batch instead of re-reading it.
+    catalogue = songs.persist()
+    try:
+        fact = fact_from_staged(plays, catalogue, extra=["log_file"])
+        query = (
+            fact.writeStream.format("parquet")
+            .option("path", target)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        catalogue.unpersist()
 
 
 def _ntz(ts_col) -> F.Column:
