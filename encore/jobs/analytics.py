@@ -247,3 +247,35 @@ def upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
 def listener_song_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Per listener: the top ten catalogue songs they have not played, by implicit ALS."""
     return models.listener_song_factors(read_logs(spark, folder), read_songs(spark, folder), k=10)
+
+
+def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registration-week cohort and week offset: cohort size, active listeners and retention."""
+    return audience.retention_cohorts(read_logs(spark, folder))
+
+
+def song_play_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per played catalogue song: first and latest play time and the number of days it was played."""
+    return listening.song_play_span(read_logs(spark, folder), read_songs(spark, folder))
+
+
+WEEKLY_RETENTION_COHORTS_SQL = f"""
+WITH e AS ({_USER_EVENTS}),
+c AS (SELECT user_id, CAST(date_trunc('week', make_timestamp(CAST(min(registration) AS BIGINT) * 1000)) AS DATE) AS cohort_week
+      FROM e WHERE registration IS NOT NULL GROUP BY user_id),
+s AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY 1),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week FROM e
+      WHERE page = 'NextSong'),
+w AS (SELECT c.cohort_week, CAST((a.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active_users
+      FROM a JOIN c USING (user_id) GROUP BY 1, 2)
+SELECT w.cohort_week, w.week_offset, s.cohort_users, w.active_users, w.active_users / s.cohort_users AS retention
+FROM w JOIN s USING (cohort_week)
+"""
+
+SONG_PLAY_SPAN_SQL = f"""
+SELECT s.song_id, make_timestamp(min(p.ts) * 1000) AS first_played_at, make_timestamp(max(p.ts) * 1000) AS last_played_at,
+       count(DISTINCT CAST(p.start_time AS DATE)) AS days_played
+FROM ({_PLAYS}) p JOIN (SELECT DISTINCT song_id, title, artist_name, round(duration) AS whole FROM song_catalogue) s
+  ON p.song = s.title AND p.artist = s.artist_name AND round(p.length) = s.whole
+GROUP BY s.song_id
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.clock import calendar_columns, event_date, start_time, weekday_zero
+from encore.functions.clock import calendar_columns, event_date, millis_time, start_time, weekday_zero
 from encore.functions.numeric import round_whole
 from encore.operators.ranking import top_k_with_ties
 from encore.plans.staging import analytic_user_id, is_play
@@ -147,3 +147,24 @@ def approx_daily_listeners(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return plays_with_user(logs).groupBy(event_date("ts").alias("event_date")).agg(
         F.approx_count_distinct("user_id", rsd).alias("listeners")
     )
+
+
+def song_play_span(logs: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per catalogue song with plays (whole-second match): first and latest play and days played.
+
+    Plays are first reduced to one row per (song, artist, whole length, UTC
+    date) with that date's first and last time, so the catalogue join sees
+    a few rows per song and day instead of every play.
+    """
+    daily = logs.filter(is_play()).groupBy(
+        "song", "artist", round_whole("length").alias("whole"), event_date("ts").alias("_day")
+    ).agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    matched = _join_rounded(daily, _rounded_catalogue_keys(songs, "song_id"))
+    return matched.groupBy("song_id").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.countDistinct("_day").alias("days_played")
+    ).select(
+        "song_id",
+        millis_time("_first").alias("first_played_at"),
+        millis_time("_last").alias("last_played_at"),
+        "days_played",
+    )
