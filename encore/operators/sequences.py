@@ -68,3 +68,35 @@ def mark_segments(
     return x.withColumn(start_name, F.coalesce("_open_here", "_open_before")).drop(
         "_bucket", "_prev_bucket_last", "_is_start", "_open_here", "_open_before"
     )
+
+
+def next_in_sequence(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    carry: Sequence[str],
+    bucket_ms: int = HOUR_MS,
+    ts: str | None = None,
+    next_name: str = "next_row",
+) -> DataFrame:
+    """Add ``next_name``: a struct of ``carry`` values of the key's next row in ``order``.
+
+    The next row is found with a window inside each (key, bucket); for a
+    bucket's last row it is the first row of the key's next non-empty bucket,
+    taken from a per-(key, bucket) summary. NULL for the key's last row.
+    """
+    ts = ts or order[0]
+    cols = list(dict.fromkeys(list(order) + list(carry)))
+    x = df.withColumn("_bucket", F.call_function("div", F.col(ts), F.lit(bucket_ms)))
+    first_in_bucket = x.groupBy(key, "_bucket").agg(F.min(F.struct(*[F.col(c) for c in cols])).alias("_first"))
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    following = first_in_bucket.select(key, "_bucket", F.lead("_first").over(by_bucket).alias("_next_bucket_first"))
+    x = x.join(following, [key, "_bucket"], "left")
+    within = Window.partitionBy(key, "_bucket").orderBy(*order)
+    nxt = F.struct(*[F.lead(c).over(within).alias(c) for c in carry])
+    has_next_here = F.lead(F.lit(1)).over(within).isNotNull()
+    from_next_bucket = F.struct(*[F.col(f"_next_bucket_first.{c}").alias(c) for c in carry])
+    return x.withColumn(
+        next_name,
+        F.when(has_next_here, nxt).when(F.col("_next_bucket_first").isNotNull(), from_next_bucket),
+    ).drop("_bucket", "_next_bucket_first")
