@@ -279,3 +279,22 @@ FROM ({_PLAYS}) p JOIN (SELECT DISTINCT song_id, title, artist_name, round(durat
   ON p.song = s.title AND p.artist = s.artist_name AND round(p.length) = s.whole
 GROUP BY s.song_id
 """
+
+
+def device_mix_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners per client platform (from the user agent) and level."""
+    return listening.device_mix_by_level(read_logs(spark, folder))
+
+
+DEVICE_MIX_BY_LEVEL_SQL = f"""
+SELECT CASE WHEN userAgent IS NULL THEN 'Unknown'
+            WHEN regexp_matches(p, '^\\((iPhone|iPad|iPod)') THEN 'iOS'
+            WHEN regexp_matches(p, '^\\(Windows') THEN 'Windows'
+            WHEN regexp_matches(p, '^\\(Macintosh') THEN 'Mac'
+            WHEN regexp_matches(p, '^\\(X11') THEN 'Linux'
+            WHEN regexp_matches(p, '^\\(Linux; Android') THEN 'Android'
+            ELSE 'Other' END AS platform,
+       level, count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM (SELECT *, regexp_extract(userAgent, '(\\([^)]*\\))', 1) AS p FROM ({_PLAYS}))
+GROUP BY 1, 2
+"""

@@ -168,3 +168,24 @@ def song_play_span(logs: DataFrame, songs: DataFrame) -> DataFrame:
         millis_time("_last").alias("last_played_at"),
         "days_played",
     )
+
+
+# Client platform from the first parenthesised part of the user agent, checked in this order.
+PLATFORM_RULES = [("iOS", r"^\((iPhone|iPad|iPod)"), ("Windows", r"^\(Windows"), ("Mac", r"^\(Macintosh"),
+                  ("Linux", r"^\(X11"), ("Android", r"^\(Linux; Android")]
+
+
+def client_platform(user_agent: str = "userAgent") -> F.Column:
+    """The client platform named by a user agent; 'Other' when no rule applies, 'Unknown' when missing."""
+    part = F.regexp_extract(F.col(user_agent), r"(\([^)]*\))", 1)
+    out = F.when(F.col(user_agent).isNull(), F.lit("Unknown"))
+    for name, pattern in PLATFORM_RULES:
+        out = out.when(part.rlike(pattern), F.lit(name))
+    return out.otherwise(F.lit("Other"))
+
+
+def device_mix_by_level(logs: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per client platform and level."""
+    return plays_with_user(logs).groupBy(client_platform().alias("platform"), "level").agg(
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
+    )
