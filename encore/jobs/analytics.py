@@ -298,3 +298,22 @@ SELECT CASE WHEN userAgent IS NULL THEN 'Unknown'
 FROM (SELECT *, regexp_extract(userAgent, '(\\([^)]*\\))', 1) AS p FROM ({_PLAYS}))
 GROUP BY 1, 2
 """
+
+
+def listening_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listener: longest run of consecutive UTC days with plays, its start, and the run at the log's end."""
+    return audience.listening_streaks(read_logs(spark, folder))
+
+
+LISTENING_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT user_id, CAST(start_time AS DATE) AS day FROM ({_PLAYS}) WHERE user_id IS NOT NULL),
+r AS (SELECT user_id, min(day) AS s, max(day) AS e FROM (
+        SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS island FROM d)
+      GROUP BY user_id, island),
+last AS (SELECT max(day) AS m FROM d)
+SELECT user_id,
+       CAST(max({{'len': e - s + 1, 's': s}}).len AS INTEGER) AS longest_streak_days,
+       max({{'len': e - s + 1, 's': s}}).s AS longest_streak_start,
+       CAST(coalesce(max(CASE WHEN e = (SELECT m FROM last) THEN e - s + 1 END), 0) AS INTEGER) AS current_streak_days
+FROM r GROUP BY user_id
+"""
