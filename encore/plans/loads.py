@@ -7,7 +7,8 @@ a location given by the caller.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,17 @@ WAREHOUSE_TABLES = {
 }
 
 
+def run_concurrently(*steps: Callable[[], None]) -> None:
+    """Run independent Spark actions at the same time from a small thread pool.
+
+    Spark schedules the jobs of all threads together, so independent table
+    writes share the cluster instead of queueing; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def staged_songs(songs: DataFrame) -> DataFrame:
     """Catalogue rows in the song staging column order."""
     return songs.select(*[F.col(f.name) for f in STAGING_SONGS.fields])
@@ -131,8 +143,10 @@ class HourlyLoad:
         t = self.tables
         self.create_tables()
         events = stage_events(logs)
-        t.replace("staging_events", events.select(*LOG_KEYS))
-        t.replace("staging_songs", staged_songs(songs_within_width(songs)))
+        run_concurrently(
+            lambda: t.replace("staging_events", events.select(*LOG_KEYS)),
+            lambda: t.replace("staging_songs", staged_songs(songs_within_width(songs))),
+        )
         staged_logs = t.table("staging_events")
         staged_cat = t.table("staging_songs")
         plays = staged_logs.filter(is_play()).withColumn("start_time", start_time("ts"))
@@ -140,12 +154,17 @@ class HourlyLoad:
         good, bad = quality.split_not_null(fact, hourly.REQUIRED_FACT_COLUMNS)
         t.create_if_missing({"songplays_quarantine": T.StructType(SONGPLAYS.fields + [
             T.StructField("violated", T.ArrayType(T.StringType()))])})
-        t.append("songplays_quarantine", bad)
-        t.append("songplays", good)
-        t.append("users", hourly.users_hourly_from_staged(staged_logs))
-        t.append("songs", hourly.songs_hourly(staged_cat))
-        t.append("artists", hourly.artists_hourly(staged_cat))
-        t.append("time", hourly.time_hourly(t.table("songplays")))
+        run_concurrently(
+            lambda: t.append("songplays_quarantine", bad),
+            lambda: t.append("songplays", good),
+        )
+        # The four dimensions depend only on staging and the stored fact: load them side by side.
+        run_concurrently(
+            lambda: t.append("users", hourly.users_hourly_from_staged(staged_logs)),
+            lambda: t.append("songs", hourly.songs_hourly(staged_cat)),
+            lambda: t.append("artists", hourly.artists_hourly(staged_cat)),
+            lambda: t.append("time", hourly.time_hourly(t.table("songplays"))),
+        )
         if rules is None:
             return None
         report = self.check(rules)
@@ -231,19 +250,22 @@ def run_lake_load(
     the table paths.
     """
     paths = {name: f"{output.rstrip('/')}/{name}" for name in LAKE_TABLES}
-    write_parquet(lake.songs_lake(songs), paths["song_table"], partition_by=["year", "artist_id"], spread_by=["song_id"])
-    write_parquet(lake.artists_lake(songs), paths["artist_table"])
-    write_parquet(lake.users_lake(logs), paths["users_table"])
     time_rows = lake.time_lake(logs, ordered=not plays_by_month)
     plays = lake.fact_lake(logs, songs)
+    time_parts = {"partition_by": ["year", "month"], "spread_by": ["start_time"]} if plays_by_month else {}
+    plays_parts = {"partition_by": ["year", "month"], "spread_by": ["songplay_id"]} if plays_by_month else {}
     if plays_by_month:
-        write_parquet(time_rows, paths["time_table"], partition_by=["year", "month"], spread_by=["start_time"])
-        write_parquet(
-            with_play_month(plays), paths["songplays_table"], partition_by=["year", "month"], spread_by=["songplay_id"]
-        )
-    else:
-        write_parquet(time_rows, paths["time_table"])
-        write_parquet(plays, paths["songplays_table"])
+        plays = with_play_month(plays)
+    # The five writes are independent: run them side by side.
+    run_concurrently(
+        lambda: write_parquet(
+            lake.songs_lake(songs), paths["song_table"], partition_by=["year", "artist_id"], spread_by=["song_id"]
+        ),
+        lambda: write_parquet(lake.artists_lake(songs), paths["artist_table"]),
+        lambda: write_parquet(lake.users_lake(logs), paths["users_table"]),
+        lambda: write_parquet(time_rows, paths["time_table"], **time_parts),
+        lambda: write_parquet(plays, paths["songplays_table"], **plays_parts),
+    )
     register_lake_views(spark, paths)
     return paths
 
