@@ -1,0 +1 @@
+"""Column expressions: event time, text cleaning, ids and keys, whole-number storage."""

@@ -20,30 +20,37 @@ def top_artists_by_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plays_by_hour_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners per weekday and hour of day (UTC)."""
     return listening.plays_by_hour_weekday(read_logs(spark, folder))
 
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date: active, listening and paying users, and all events."""
     return listening.daily_active_users(read_logs(spark, folder))
 
 
 def level_mix_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date: free, paid and other plays with the paid share."""
     return listening.level_mix_by_day(read_logs(spark, folder))
 
 
 def catalogue_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date: plays and how many the title, exact and whole-second rules link to the catalogue."""
     return listening.catalogue_match_rate(read_logs(spark, folder), read_songs(spark, folder))
 
 
 def plays_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners by year, month and level with subtotals."""
     return listening.plays_rollup(read_logs(spark, folder))
 
 
 def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date, an estimate of distinct listeners within a small relative error."""
     return listening.approx_daily_listeners(read_logs(spark, folder))
 
 
 def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's level history as validity intervals, one row per spell at a level."""
     return audience.level_history(read_logs(spark, folder))
 
 
@@ -55,30 +62,37 @@ def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def free_to_paid_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who moved from free to paid: first conversion, free plays before it, days taken."""
     return audience.conversions(read_logs(spark, folder))
 
 
 def churned_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who cancelled: first cancellation, level then, plays before it and days since registration."""
     return audience.cancellations(read_logs(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (user, logged session number): span, events, plays and distinct songs."""
     return sessions.session_summary(read_logs(spark, folder))
 
 
 def session_gap_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions rebuilt from event times with a 30-minute inactivity gap."""
     return sessions.gap_sessions(read_logs(spark, folder))
 
 
 def identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
+    """Users linked, transitively, by shared session numbers: group id and size per user."""
     return sessions.identity_groups(read_logs(spark, folder))
 
 
 def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per level of a session's first play: session count and approximate p50/p90/p99 plays per session."""
     return sessions.session_length_quantiles(read_logs(spark, folder))
 
 
 def late_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: rows, rows from earlier days, how many days late, and the time span."""
     return delivery.late_file_audit(read_logs(spark, folder))
 
 

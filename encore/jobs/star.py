@@ -59,18 +59,22 @@ def fact_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly-profile users: distinct rows from plays with an integer user id."""
     return hourly.users_hourly(read_logs(spark, folder))
 
 
 def songs_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly-profile songs: distinct rows with durations as whole seconds."""
     return hourly.songs_hourly(read_songs(spark, folder))
 
 
 def artists_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly-profile artists: distinct rows with whole-degree coordinates, blanks kept."""
     return hourly.artists_hourly(read_songs(spark, folder))
 
 
 def time_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly-profile time: one calendar row per fact row, month and weekday as text."""
     return hourly.time_hourly(fact_hourly(spark, folder))
 
 
@@ -118,18 +122,22 @@ def fact_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake users: distinct rows from plays, the user id kept as text."""
     return lake.users_lake(read_logs(spark, folder))
 
 
 def songs_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake songs: one row per song id, taken whole from one catalogue record."""
     return lake.songs_lake(read_songs(spark, folder))
 
 
 def artists_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake artists: one row per artist id, taken whole from one catalogue record."""
     return lake.artists_lake(read_songs(spark, folder))
 
 
 def time_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake time: one calendar row per play, in ascending start time, Sunday as 1."""
     return lake.time_lake(read_logs(spark, folder))
 
 
@@ -162,18 +170,22 @@ def fact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse users: distinct rows from every event that carries a user."""
     return warehouse.users_warehouse(read_logs(spark, folder))
 
 
 def songs_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse songs: distinct rows of the cleaned catalogue, year 0 kept."""
     return warehouse.songs_warehouse(read_songs(spark, folder))
 
 
 def artists_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse artists: distinct rows after blank cleaning; fails on a NULL name."""
     return warehouse.artists_warehouse(read_songs(spark, folder))
 
 
 def time_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse time: one calendar row per distinct start time of the fact, Sunday as 0."""
     return warehouse.time_warehouse(warehouse.fact_candidates(read_logs(spark, folder), read_songs(spark, folder)))
 
 

@@ -1,0 +1 @@
+"""Star builders of the three profiles, whole loads, incremental reloads, analytics and models."""
