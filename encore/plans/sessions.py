@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from encore.functions.clock import millis_time
 from encore.operators.graph import connected_components, star_edges
-from encore.operators.sequences import mark_segments
+from encore.operators.sequences import HOUR_MS
 from encore.plans.staging import analytic_user_id, is_play
 
 GAP_MS = 30 * 60 * 1000
@@ -34,20 +35,57 @@ def session_summary(logs: DataFrame) -> DataFrame:
     )
 
 
-def gap_sessions(logs: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
-    """Sessions rebuilt from event times: a new one after more than ``gap_ms`` of inactivity."""
-    rows = _users_of_distinct_rows(logs).select("user_id", "ts", "page", "sessionId")
-    marked = mark_segments(
-        rows, "user_id", ["ts"], [], lambda prev, cur: (cur["ts"] - prev["ts"]) > gap_ms, start_name="_s"
+def gap_sessions(logs: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = HOUR_MS) -> DataFrame:
+    """Sessions rebuilt from event times: a new one after more than ``gap_ms`` of inactivity.
+
+    Events are ordered only inside (user, hour) buckets, once: each bucket is
+    cut into local pieces at its inner gaps, and each piece is reduced to a
+    partial session (first and last time, events, plays). Only these partials,
+    about one per session and bucket, are stitched across buckets: a bucket's
+    first piece continues the previous bucket's last session unless the gap
+    before it exceeds ``gap_ms``. A user with a third of all events never meets
+    a single task, and the events are not revisited after the first pass.
+    """
+    rows = _users_of_distinct_rows(logs).select(
+        "user_id", "ts", "page", "sessionId",
+        F.call_function("div", F.col("ts"), F.lit(bucket_ms)).alias("_bucket"),
     )
-    return marked.groupBy("user_id", F.col("_s.ts").alias("_start")).agg(
-        F.max("ts").alias("_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(is_play()).alias("plays"),
-        F.countDistinct("sessionId").alias("session_numbers"),
-    ).select(
-        "user_id", millis_time("_start").alias("started_at"), millis_time("_end").alias("ended_at"),
-        "events", "plays", "session_numbers",
+    within = Window.partitionBy("user_id", "_bucket").orderBy("ts")
+    prev = F.lag("ts").over(within)
+    rows = rows.withColumn("_cut", prev.isNull() | ((F.col("ts") - prev) > gap_ms))
+    running = within.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_piece", F.max(F.when(F.col("_cut"), F.col("ts"))).over(running))
+    keys = ["user_id", "_bucket", "_piece"]
+    # The session numbers of a piece are few (one user within one hour), so they travel as a set.
+    pieces = rows.groupBy(*keys).agg(
+        F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_events"), F.count_if(is_play()).alias("_plays"),
+        F.collect_set("sessionId").alias("_numbers"),
+    )
+
+    # Stitch over the partials: is each bucket's first piece a real session start?
+    buckets = pieces.groupBy("user_id", "_bucket").agg(
+        F.min("_piece").alias("_first"), F.max("_last").alias("_bucket_last")
+    )
+    by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
+    gap_before = F.col("_first") - F.lag("_bucket_last").over(by_bucket)
+    buckets = buckets.withColumn("_first_is_start", F.coalesce(gap_before > gap_ms, F.lit(True)))
+    resolved = pieces.join(buckets, ["user_id", "_bucket"])
+    real = (F.col("_piece") != F.col("_first")) | F.col("_first_is_start")
+    resolved = resolved.withColumn("_real", F.when(real, F.col("_piece")))
+    # The start of the session a continuing piece belongs to: the latest real start before it.
+    in_order = Window.partitionBy("user_id").orderBy("_piece").rowsBetween(Window.unboundedPreceding, 0)
+    resolved = resolved.withColumn("_start", F.last("_real", ignorenulls=True).over(in_order))
+    sessions = resolved.groupBy("user_id", "_start").agg(
+        F.max("_last").alias("_end"), F.sum("_events").alias("events"), F.sum("_plays").alias("plays"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_numbers")))).alias("session_numbers"),
+    )
+    return sessions.select(
+        "user_id",
+        millis_time("_start").alias("started_at"),
+        millis_time("_end").alias("ended_at"),
+        F.col("events").cast("long").alias("events"),
+        F.col("plays").cast("long").alias("plays"),
+        F.col("session_numbers").cast("long").alias("session_numbers"),
     )
 
 
