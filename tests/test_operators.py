@@ -217,3 +217,40 @@ def test_user_merge_is_order_free_and_idempotent(spark, sf0001):
             target = target.checkpoint(eager=True)
     one_shot = audience.merge_users(updates.select(*audience.USER_COLUMNS).limit(0), updates)
     assert sorted(map(tuple, target.collect())) == sorted(map(tuple, one_shot.collect()))
+
+
+def test_gap_sessions_match_brute_force_with_small_buckets(spark):
+    rows = _random_events(seed=21, n=1500)
+    # Made-up log rows for the test; every third event is a play, session numbers cycle.
+    logs = spark.createDataFrame(
+        [(str(u), ts, "NextSong" if i % 3 == 0 else "Home", i % 4 if i % 5 else None, i)
+         for i, (u, ts, _) in enumerate(rows)],
+        "userId string, ts long, page string, sessionId int, itemInSession int",
+    ).repartition(4)
+    want = defaultdict(lambda: [None, 0, 0, 0, set()])
+    by_user = defaultdict(list)
+    for i, (u, ts, _) in enumerate(rows):
+        by_user[u].append((ts, "NextSong" if i % 3 == 0 else "Home", i % 4 if i % 5 else None))
+    for u, evs in by_user.items():
+        evs.sort(key=lambda e: e[0])
+        start = prev = None
+        for ts, page, sid in evs:
+            if prev is None or ts - prev > 1_800_000:
+                start = ts
+            w = want[(u, start)]
+            w[0] = ts
+            w[1] += 1
+            w[2] += page == "NextSong"
+            if sid is not None:
+                w[4].add(sid)
+            prev = ts
+    import datetime as dt
+
+    epoch = dt.datetime(1970, 1, 1)
+    expected = sorted(
+        (u, epoch + dt.timedelta(milliseconds=s), epoch + dt.timedelta(milliseconds=w[0]), w[1], w[2], len(w[4]))
+        for (u, s), w in want.items()
+    )
+    for bucket in (600_000, 3_600_000):
+        got = sorted(tuple(r) for r in sessions.gap_sessions(logs, bucket_ms=bucket).collect())
+        assert got == expected
