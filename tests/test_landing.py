@@ -114,3 +114,23 @@ def test_run_day_path_rendering():
     assert landing.render_path(loads.RUN_DAY_TEMPLATE, dt.datetime(2018, 11, 5, 13)) == (
         "landing/log_data/2018/11/2018-11-05-events"
     )
+
+
+def test_json_files_under_a_prefix_at_any_depth(spark, tmp_path):
+    import os
+
+    from encore.sources.files import read_lake_sources
+
+    # Made-up landed files for the test: logs two levels deep, one song object spread over lines.
+    logs_dir, songs_dir = tmp_path / "log_data", tmp_path / "song_data"
+    os.makedirs(logs_dir / "2018" / "11")
+    os.makedirs(songs_dir / "A" / "B" / "C")
+    (logs_dir / "2018" / "11" / "2018-11-01-events.json").write_text(
+        json.dumps({"userId": "39", "sessionId": 5, "ts": 1541903636796, "length": 200.25}) + "\n"
+        + json.dumps({"userId": "", "sessionId": 6, "ts": 1541903636900, "length": None}) + "\n"
+    )
+    (songs_dir / "A" / "B" / "C" / "TR1.json").write_text(json.dumps({"song_id": "SO1", "year": 0, "duration": 1.5}, indent=2))
+    logs, songs = read_lake_sources(spark, str(logs_dir), str(songs_dir))
+    assert dict(logs.dtypes) == {"length": "double", "sessionId": "bigint", "ts": "bigint", "userId": "string"}
+    assert logs.count() == 2
+    assert dict(songs.dtypes)["year"] == "bigint" and songs.count() == 1
