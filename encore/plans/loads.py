@@ -206,9 +206,12 @@ class WarehouseLoad:
             keys = [p.split("'")[1] if "'" in p else p.lstrip("$.") for p in paths]
             positional = logs.select(*[F.col(f"`{k}`") for k in keys], "log_file")
             logs = positional.toDF(*LOG_KEYS, "log_file")
-        t.append("rejects", log_rejects(logs).select(*[f.name for f in REJECTS.fields]))
-        t.append("staging_events", stage_events(logs).select(*LOG_KEYS))
-        t.append("staging_songs", staged_songs(clean_songs(songs)))
+        # Staging both sources and setting rejects aside are independent; the star loads below keep their order.
+        run_concurrently(
+            lambda: t.append("rejects", log_rejects(logs).select(*[f.name for f in REJECTS.fields])),
+            lambda: t.append("staging_events", stage_events(logs).select(*LOG_KEYS)),
+            lambda: t.append("staging_songs", staged_songs(clean_songs(songs))),
+        )
         staged_logs = t.table("staging_events")
         staged_cat = t.table("staging_songs")
         # Staging already holds typed, cleaned rows: the builders below re-read it.
