@@ -17,9 +17,14 @@ from encore.plans.loads import (
     HOURLY_TABLES, LAKE_SONGS, LAKE_TABLES, SONGPLAY_IDENTITY, USERS, HourlyLoad, WarehouseLoad, run_lake_load,
     staged_songs,
 )
-from encore.plans.staging import as_json_inferred, stage_events
+from encore.functions.text import any_over_width
+from encore.plans.staging import as_json_inferred, songs_within_width, stage_events
+from encore.sources import landing
 from encore.session import new_run_dir
-from encore.sources.tables import LOG_KEYS, QUALITY_RULES, STAGING_EVENTS, STAGING_SONGS, read_logs, read_songs, read_table
+from encore.sources.tables import (
+    LANDING_LINES, LOG_KEYS, LOG_TEXT_COLUMNS, QUALITY_RULES, STAGING_EVENTS, STAGING_SONGS, read_logs, read_songs,
+    read_table,
+)
 
 
 def _tables(spark: SparkSession, label: str) -> TableSet:
@@ -246,3 +251,29 @@ LEFT JOIN song_catalogue s ON e.song = s.title AND e.artist = s.artist_name AND
 GROUP BY 1, 2
 """
 
+
+
+def landed_hourly_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly load run from the landed JSON files themselves, rejects set aside.
+
+    Log lines are staged by key name and song files as whole objects; lines
+    and files that do not load, and rows with text over 256 bytes, are
+    rejects. The star is then built from that staging exactly as the hourly
+    load builds it. Returns table_name and row_count for the seven tables,
+    the rejected log lines and song files, and the failing quality checks.
+    """
+    lines = read_table(spark, folder, LANDING_LINES)
+    events, log_rejects = landing.stage_logs_by_name(lines)
+    events = events.filter(~any_over_width([c for c in LOG_TEXT_COLUMNS if c != "userId"]))
+    songs, song_rejects = landing.stage_songs(lines)
+    load = HourlyLoad(_tables(spark, "landed-hourly"))
+    report = load.run_staged(events, songs_within_width(songs), read_table(spark, folder, QUALITY_RULES), gate=False)
+    extra = spark.createDataFrame(
+        [
+            ("rejected_log_lines", log_rejects.select("file_name", "line_no").distinct().count()),
+            ("rejected_song_files", song_rejects.count()),
+            ("failed_checks", report.filter(~F.col("passed")).count()),
+        ],
+        "table_name string, row_count bigint",
+    )
+    return load.counts().unionByName(extra)

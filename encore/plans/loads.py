@@ -135,17 +135,24 @@ class HourlyLoad:
     def run(
         self, logs: DataFrame, songs: DataFrame, rules: DataFrame | None = None, gate: bool = True
     ) -> DataFrame | None:
-        """Run the load; returns the quality report when ``rules`` are given.
+        """Run the load from raw log rows and catalogue records; see :meth:`run_staged`."""
+        return self.run_staged(stage_events(logs), songs_within_width(songs), rules, gate)
 
-        Rows that would put NULL into songplays' required columns are kept out
-        of songplays and written to the ``songplays_quarantine`` table.
+    def run_staged(
+        self, events: DataFrame, songs: DataFrame, rules: DataFrame | None = None, gate: bool = True
+    ) -> DataFrame | None:
+        """Run the load from typed staging rows; returns the quality report when ``rules`` are given.
+
+        ``events`` has the 18 staging columns (``userId`` an integer) and
+        ``songs`` the song staging columns, rejects already set aside. Rows
+        that would put NULL into songplays' required columns are kept out of
+        songplays and written to the ``songplays_quarantine`` table.
         """
         t = self.tables
         self.create_tables()
-        events = stage_events(logs)
         run_concurrently(
             lambda: t.replace("staging_events", events.select(*LOG_KEYS)),
-            lambda: t.replace("staging_songs", staged_songs(songs_within_width(songs))),
+            lambda: t.replace("staging_songs", staged_songs(songs)),
         )
         staged_logs = t.table("staging_events")
         staged_cat = t.table("staging_songs")

@@ -5,7 +5,7 @@ import json
 import duckdb
 import pytest
 
-from json_rules import by_name, stage_line
+from json_rules import STAGING, by_name, stage_line
 from encore.jobs import loads
 from encore.sources import landing
 
@@ -134,3 +134,18 @@ def test_json_files_under_a_prefix_at_any_depth(spark, tmp_path):
     assert dict(logs.dtypes) == {"length": "double", "sessionId": "bigint", "ts": "bigint", "userId": "string"}
     assert logs.count() == 2
     assert dict(songs.dtypes)["year"] == "bigint" and songs.count() == 1
+
+
+def test_landed_hourly_load_counts_match_the_rules(spark, sf001):
+    from encore.jobs import warehousing
+
+    counts = {r["table_name"]: r["row_count"] for r in warehousing.landed_hourly_star_load(spark, sf001).collect()}
+    rows, rejects = _brute(sf001)
+    text_positions = [i for i, (_, kind) in enumerate(STAGING) if kind == "string"]
+    fits = [r for r in rows if all(r[i] is None or len(r[i].encode()) <= 256 for i in text_positions)]
+    assert counts["staging_events"] == len(fits)
+    assert counts["rejected_log_lines"] == len({(f, n) for f, n, *_ in rejects})
+    plays = [r for r in fits if r[10] == "NextSong"]
+    users = {(r[17], r[2], r[5], r[3], r[7]) for r in plays}
+    assert counts["users"] == len(users)
+    assert counts["time"] == counts["songplays"] and counts["failed_checks"] == 0
