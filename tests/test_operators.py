@@ -254,3 +254,34 @@ def test_gap_sessions_match_brute_force_with_small_buckets(spark):
     for bucket in (600_000, 3_600_000):
         got = sorted(tuple(r) for r in sessions.gap_sessions(logs, bucket_ms=bucket).collect())
         assert got == expected
+
+
+def test_conversions_match_brute_force_with_small_buckets(spark):
+    import datetime as dt
+
+    rnd = random.Random(33)
+    rows = []
+    for i in range(1200):
+        user = 1 if rnd.random() < 0.4 else rnd.randint(2, 9)
+        ts = 1_541_000_000_000 + rnd.randint(0, 400) * 60_000  # many events share a minute
+        rows.append((str(user), ts, rnd.choice(["free", "free", "paid"]), rnd.choice(["NextSong", "NextSong", "Home"]), i))
+    # Made-up log rows for the test.
+    logs = spark.createDataFrame(rows, "userId string, ts long, level string, page string, itemInSession int").repartition(3)
+    by_user = defaultdict(list)
+    for u, ts, level, page, _ in rows:
+        by_user[int(u)].append((ts, level, page))
+    want = set()
+    for u, evs in by_user.items():
+        frees = [ts for ts, lvl, _ in evs if lvl == "free"]
+        if not frees:
+            continue
+        ff = min(frees)
+        paid = [ts for ts, lvl, _ in evs if lvl == "paid" and ts > ff]
+        if not paid:
+            continue
+        conv = min(paid)
+        before = sum(1 for ts, lvl, page in evs if lvl == "free" and page == "NextSong" and ts < conv)
+        want.add((u, dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=conv), before, (conv - ff) // 86_400_000))
+    for bucket in (600_000, 3_600_000):
+        got = {tuple(r) for r in audience.conversions(logs, bucket_ms=bucket).collect()}
+        assert got == want
