@@ -52,17 +52,26 @@ def top_songs(logs: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_artists(logs: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
-    """Artists ranked by rounded-match plays of their songs, top k with ties."""
-    groups = _play_groups(logs)
-    per_artist = _join_rounded(groups, _rounded_catalogue_keys(songs, "artist_id")).groupBy("artist_id").agg(
-        F.sum("n").alias("plays"), F.countDistinct("user_id").alias("listeners")
+    """Artists ranked by rounded-match plays of their songs, top k with ties.
+
+    One join of the pre-aggregated plays with the catalogue keys feeds every
+    measure. On the (small) catalogue side, one record per (artist, title,
+    name, whole duration) is flagged as the one that carries the play
+    count, so a play group counts once per artist however many of the
+    artist's records it matches, while all matched records count as songs.
+    """
+    keys = _rounded_catalogue_keys(songs, "artist_id", "song_id")
+    carriers = keys.groupBy("artist_id", "_title", "_artist", "_whole").agg(F.min("song_id").alias("_carrier"))
+    keys = keys.join(carriers, ["artist_id", "_title", "_artist", "_whole"]).withColumn(
+        "_carries", F.col("song_id") == F.col("_carrier")
+    )
+    matched = _join_rounded(_play_groups(logs), keys)
+    per_artist = matched.groupBy("artist_id").agg(
+        F.sum(F.when(F.col("_carries"), F.col("n"))).alias("plays"),
+        F.countDistinct("user_id").alias("listeners"),
+        F.countDistinct("song_id").alias("songs"),
     )
-    played = groups.select("song", "artist", "whole").distinct()
-    song_counts = _join_rounded(played, _rounded_catalogue_keys(songs, "artist_id", "song_id")).groupBy(
-        "artist_id"
-    ).agg(F.countDistinct("song_id").alias("songs"))
-    ranked = top_k_with_ties(per_artist, "plays", k)
-    return ranked.join(song_counts, "artist_id", "left").select("artist_id", "plays", "songs", "listeners", "rank")
+    return top_k_with_ties(per_artist, "plays", k).select("artist_id", "plays", "songs", "listeners", "rank")
 
 
 def plays_by_hour_weekday(logs: DataFrame) -> DataFrame:
