@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.jobs._sql import SONGS_WITHIN_WIDTH, STAGED_EVENTS
 from encore.jobs.loads import json_path_list
+from encore.jobs.star import (
+    ARTISTS_HOURLY_SQL, FACT_HOURLY_SQL, MATCH_EXACT_SQL, SONGS_HOURLY_SQL, USERS_HOURLY_SQL, USERS_LAKE_SQL,
+)
 from encore.operators.quality import enforce, require_not_null
 from encore.operators.tables import TableSet, read_parquet, write_parquet
 from encore.plans import hourly, lake, warehouse
@@ -277,3 +281,54 @@ def landed_hourly_star_load(spark: SparkSession, folder: str) -> DataFrame:
         "table_name string, row_count bigint",
     )
     return load.counts().unionByName(extra)
+
+
+_LAKE_COUNTS = f"""
+SELECT 'song_table' AS table_name, count(DISTINCT song_id) AS row_count FROM song_catalogue
+UNION ALL SELECT 'artist_table', count(DISTINCT artist_id) FROM song_catalogue
+UNION ALL SELECT 'users_table', count(*) FROM ({USERS_LAKE_SQL})
+UNION ALL SELECT 'time_table', count(*) FROM log_events WHERE page = 'NextSong'
+UNION ALL SELECT 'songplays_table', count(*) FROM ({MATCH_EXACT_SQL})
+"""
+
+LAKE_STAR_LOAD_SQL = _LAKE_COUNTS
+
+LAKE_OVERWRITE_RERUN_SQL = f"SELECT table_name, row_count AS first_count, row_count AS second_count FROM ({_LAKE_COUNTS})"
+
+WRITE_PLAYS_BY_MONTH_SQL = f"""
+SELECT 'songplays_table' AS table_name, CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+       count(*) AS row_count
+FROM (SELECT make_timestamp((ts // 1000) * 1000000) AS t FROM ({MATCH_EXACT_SQL})) GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'time_table', CAST(year(t) AS INTEGER), CAST(month(t) AS INTEGER), count(*)
+FROM (SELECT make_timestamp((ts // 1000) * 1000000) AS t FROM log_events WHERE page = 'NextSong') GROUP BY 1, 2, 3
+"""
+
+STAGE_APPEND_SQL = f"""
+SELECT 'staging_events' AS table_name, 2 * count(*) AS row_count FROM ({STAGED_EVENTS})
+UNION ALL SELECT 'staging_songs', 2 * count(*) FROM song_catalogue
+"""
+
+DIMENSION_APPEND_SQL = f"SELECT *, 2 AS copies FROM ({USERS_HOURLY_SQL})"
+
+DIMENSION_REPLACE_SQL = f"SELECT *, 1 AS copies FROM ({USERS_HOURLY_SQL})"
+
+_HOURLY_COUNTS = f"""
+SELECT 'staging_events' AS table_name, count(*) AS row_count FROM ({STAGED_EVENTS})
+UNION ALL SELECT 'staging_songs', count(*) FROM ({SONGS_WITHIN_WIDTH})
+UNION ALL SELECT 'songplays', count(*) FROM ({FACT_HOURLY_SQL})
+  WHERE songplay_id IS NOT NULL AND start_time IS NOT NULL AND user_id IS NOT NULL
+UNION ALL SELECT 'users', count(*) FROM ({USERS_HOURLY_SQL})
+UNION ALL SELECT 'songs', count(*) FROM ({SONGS_HOURLY_SQL})
+UNION ALL SELECT 'artists', count(*) FROM ({ARTISTS_HOURLY_SQL})
+UNION ALL SELECT 'time', count(*) FROM ({FACT_HOURLY_SQL})
+  WHERE songplay_id IS NOT NULL AND start_time IS NOT NULL AND user_id IS NOT NULL
+"""
+
+HOURLY_STAR_LOAD_SQL = _HOURLY_COUNTS
+
+CREATE_STAR_TABLES_SQL = f"""
+SELECT c.table_name, CAST(w.column_count AS INTEGER) AS column_count, c.row_count
+FROM ({_HOURLY_COUNTS}) c JOIN (VALUES ('staging_events', 18), ('staging_songs', 10), ('songplays', 9), ('users', 5),
+  ('songs', 5), ('artists', 5), ('time', 7)) w(table_name, column_count) USING (table_name)
+"""
