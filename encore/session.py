@@ -33,7 +33,6 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; configure a shared folder for written tables"
         )
     local = tempfile.mkdtemp(prefix="encore-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
