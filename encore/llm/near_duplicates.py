@@ -10,9 +10,9 @@ Documents with equal sets form one class, so thousands of copies cost one row.
 Classes that agree on any band of coordinates are candidates, and a link
 counts only after the exact Jaccard similarity of the full sets. First each
 class is compared with one hub of its buckets, which joins a group of near
-copies in a linear number of comparisons. Then the classes that still share a
-bucket across different groups are compared pair by pair, so that no
-candidate is left out.
+copies in a linear number of comparisons. Then all classes that still share a
+bucket across different groups are compared, in blocks where a bucket is
+large, so that no candidate is left out.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from encore.operators.graph import connected_components
 from encore.session import ensure_checkpoint_dir
 
 _UNIVERSE = 1 << 20
+_CROWD = 50  # buckets of more classes are compared in blocks, smaller ones in pairs
+_BLOCK = 1000
+_COLUMNS = 8192  # shingles in one matrix product, which bounds its memory
 _SLICE = 4096  # shingles ranked at once, which bounds the memory of a very long document
 
 
@@ -110,6 +113,60 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     return both.filter(100 * F.col("_both") >= percent * (F.col("_na") + F.col("_nb") - F.col("_both"))).select("src", "dst")
 
 
+def _block_links(percent: int):
+    """Links between different groups among the rows of two blocks, by one matrix product."""
+
+    def link(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        _, component = np.unique(table.column("component").to_numpy(), return_inverse=True)
+        sets = table.column("shingles").combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        _, term, seen = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = np.cumsum(seen > 1) - 1  # a shingle of one row alone is in no intersection
+        owner, term = owner[seen[term] > 1], shared[term[seen[term] > 1]]
+        both = np.zeros((len(nodes), len(nodes)), np.float32)
+        order = np.argsort(term)
+        owner, term = owner[order], term[order]
+        for low in range(0, int(shared[-1]) + 1 if len(shared) else 0, _COLUMNS):
+            part = slice(*np.searchsorted(term, [low, low + _COLUMNS]))
+            present = np.zeros((len(nodes), _COLUMNS), np.float32)
+            present[owner[part], term[part] - low] = 1
+            both += present @ present.T
+        similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        src, dst = np.nonzero(similar & (component[:, None] != component[None, :]))
+        # One link from a row to each other group is enough to join them.
+        _, one = np.unique(src * (component.max(initial=0) + 1) + component[dst], return_index=True)
+        return pa.table({"src": nodes[src[one]], "dst": nodes[dst[one]]})
+
+    return link
+
+
+def _crowd_links(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links across the groups of large buckets, compared block by block.
+
+    A bucket is split into blocks of about ``_BLOCK`` rows and every pair of
+    its blocks is one unit of work, so no task holds a whole bucket and no
+    pair of documents becomes a row unless it is a link.
+    """
+    named = placed.select(F.col("node").alias("doc_id")).distinct()
+    sets = (
+        docs.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        .mapInArrow(_sets(width), "node long, shingles array<long>")
+    )
+    blocks = F.ceil(F.col("members") / _BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    return (
+        placed.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "component")
+        .join(sets, "node")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(_block_links(percent), "src long, dst long")
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 75, width: int = 5, bands: int = 32, rows: int = 5
 ) -> DataFrame:
@@ -151,18 +208,19 @@ def near_duplicates(
     groups = connected_components(nodes, links)
 
     # Buckets that still hold several groups: compare their members across the groups.
-    placed = shared.select("bucket", "node", "n").join(groups, "node")
+    placed = shared.select("bucket", "node", "n", "members").join(groups, "node")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
     placed = placed.join(mixed.filter("_low < _high").select("bucket"), "bucket").checkpoint()
-    left, right = placed.alias("l"), placed.alias("r")
+    few = placed.filter(F.col("members") <= _CROWD)
     rest = (
-        left.join(right, F.col("l.bucket") == F.col("r.bucket"))
+        few.alias("l").join(few.alias("r"), "bucket")
         .filter((F.col("l.node") < F.col("r.node")) & (F.col("l.component") != F.col("r.component")) & sized("l.n", "r.n"))
         .select(F.col("r.node").alias("src"), F.col("l.node").alias("dst"))
         .distinct()
         .join(first, ["src", "dst"], "left_anti")
     )
-    links = links.unionByName(_similar(docs, rest, width, percent)).checkpoint()
+    crowds = _crowd_links(docs, placed.filter(F.col("members") > _CROWD), width, percent)
+    links = links.unionByName(_similar(docs, rest, width, percent)).unionByName(crowds).checkpoint()
     groups = connected_components(nodes, links)
 
     members = classes.select("class", "node").join(groups, "node", "left").select(

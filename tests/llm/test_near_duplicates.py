@@ -51,6 +51,19 @@ def test_groups_equal_brute_force(corpus):
     assert found == _expected(rows)
 
 
+def test_large_bucket_of_chained_copies_equals_brute_force(corpus):
+    pick = random.Random(5)
+    base = [f"w{pick.randrange(10**6)}" for _ in range(100)]
+    rows = []
+    for at in range(220):
+        words = list(base)
+        for _ in range(pick.randrange(5)):
+            words[pick.randrange(len(words))] = f"x{pick.randrange(10**6)}"
+        rows.append((at, " ".join(words)))
+    found = {tuple(r) for r in near_duplicates(corpus(rows)).collect()}
+    assert found == _expected(rows)
+
+
 def test_rows_without_id_and_repeated_rows(corpus):
     text = "one two three four five six seven"
     rows = [(None, text), (None, text), (4, text), (4, text), (9, text)]
