@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.llm.near_duplicates import near_duplicates
+from encore.llm.packing import pack
+from encore.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-duplicate documents and mark the one to keep of each group."""
     return near_duplicates(_documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut all documents into unpadded token sequences of power-of-two lengths."""
+    return pack(_documents(spark, folder), with_ids=False).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity with a network trained on two of three folds."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = fit_toxicity(docs, labels.filter(_fold(3).isin(0, 2)))
+    return score_toxicity(docs, model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "threshold", "toxic",
+    )
