@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.decontamination import find_passages
 from encore.llm.near_duplicates import near_duplicates
 from encore.llm.packing import pack
+from encore.llm.repeated_lines import drop_repeated_chunks
 from encore.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -37,3 +39,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "threshold", "toxic",
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with passages that repeat across them left in one place only."""
+    return drop_repeated_chunks(_documents(spark, folder))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and its edits."""
+    return find_passages(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
