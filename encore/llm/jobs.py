@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.decontamination import find_passages
+from encore.llm.languages import detect_languages, language_dictionaries
 from encore.llm.near_duplicates import near_duplicates
 from encore.llm.packing import pack
 from encore.llm.repeated_lines import drop_repeated_chunks
+from encore.llm.secrets import BASE_RULES, find_secrets
 from encore.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -49,3 +51,28 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item and its edits."""
     return find_passages(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of all documents from dictionaries learned on four of five folds."""
+    docs = _documents(spark, folder)
+    return detect_languages(docs, language_dictionaries(docs.filter(_fold(5) > 0))).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "accepted"
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in all documents; count the base kinds and list all spans."""
+    found = find_secrets(_documents(spark, folder))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    kinds = [rule.kind for rule in BASE_RULES]
+    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )

@@ -114,7 +114,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
 
 
 def _block_links(percent: int):
-    """Links between different groups among the rows of two blocks, by one matrix product."""
+    """Links that join the groups of two blocks of rows, found by one matrix product."""
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
@@ -133,11 +133,16 @@ def _block_links(percent: int):
             present = np.zeros((len(nodes), _COLUMNS), np.float32)
             present[owner[part], term[part] - low] = 1
             both += present @ present.T
-        similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-        src, dst = np.nonzero(similar & (component[:, None] != component[None, :]))
-        # One link from a row to each other group is enough to join them.
-        _, one = np.unique(src * (component.max(initial=0) + 1) + component[dst], return_index=True)
-        return pa.table({"src": nodes[src[one]], "dst": nodes[dst[one]]})
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        linked |= component[:, None] == component[None, :]
+        groups, before = component, None
+        while before is None or (groups != before).any():
+            before, groups = groups, np.where(linked, groups[None, :], len(nodes)).min(axis=1)
+        # One row of each group that was separate is enough to join it to the first row of its new group.
+        _, one = np.unique(component, return_index=True)
+        _, first, place = np.unique(groups, return_index=True, return_inverse=True)
+        one = one[nodes[one] != nodes[first[place[one]]]]
+        return pa.table({"src": nodes[one], "dst": nodes[first[place[one]]]})
 
     return link
 
