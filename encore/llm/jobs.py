@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.code_lengths import score_texts
 from encore.llm.decontamination import find_passages
 from encore.llm.languages import detect_languages, language_dictionaries
 from encore.llm.near_duplicates import near_duplicates
@@ -76,3 +77,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by context-tree weighting, learned on six of seven folds."""
+    return score_texts(_documents(spark, folder), _fold(7) != 2).withColumn("held_out", _fold(7) == 2)
