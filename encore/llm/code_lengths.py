@@ -1,7 +1,7 @@
 """Log probability of texts by context-tree weighting.
 
 Every byte is eight binary decisions. Each decision has a tree of contexts, the
-last 0 to 4 bytes, and each context a Krichevsky-Trofimov estimate from the
+last 0 to 5 bytes, and each context a Krichevsky-Trofimov estimate from the
 training texts. From the deepest contexts up, a node weighs its own estimate
 against those of its children by how well either codes the training texts; the
 probability of a decision mixes the estimates of all depths by these weights.
@@ -25,7 +25,7 @@ from encore.llm.grams import Values, count_keys, grams, score_blocks
 from encore.llm.words import WordHashes, split_words
 from encore.session import ensure_checkpoint_dir
 
-_DEPTH = 4
+_DEPTH = 5
 _END = b" "  # the end of a text, as a token that no word equals
 
 

@@ -10,6 +10,7 @@ from encore.llm.decontamination import find_passages
 from encore.llm.languages import detect_languages, language_dictionaries
 from encore.llm.near_duplicates import near_duplicates
 from encore.llm.packing import pack
+from encore.llm.quality import judge_quality
 from encore.llm.repeated_lines import drop_repeated_chunks
 from encore.llm.secrets import BASE_RULES, find_secrets
 from encore.llm.toxicity import fit_toxicity, score_toxicity
@@ -82,3 +83,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by context-tree weighting, learned on six of seven folds."""
     return score_texts(_documents(spark, folder), _fold(7) != 2).withColumn("held_out", _fold(7) == 2)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge all documents by their perplexity under a model of those labelled as good."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return judge_quality(_documents(spark, folder), labels.filter("quality = 1"))

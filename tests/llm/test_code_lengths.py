@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.code_lengths import score_texts
 
-DEPTH = 4
+DEPTH = 5
 
 
 def _reference(training):
