@@ -6,8 +6,9 @@ training texts. From the deepest contexts up, a node weighs its own estimate
 against those of its children by how well either codes the training texts; the
 probability of a decision mixes the estimates of all depths by these weights.
 
-Spark counts the n-grams of the whole corpus, builds the tree level by level
-as aggregations and joins, and gives each n-gram its probability. N-grams that
+Spark counts the n-grams of the whole corpus and builds the tree below every
+pair of bytes apart, then its two shortest depths, which gives each n-gram its
+probability. N-grams that
 occur only in other texts take part with a count of zero, so every text can be
 scored from the same table.
 """
@@ -15,70 +16,109 @@ scored from the same table.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.grams import Values, count_keys, grams, score_blocks
+from encore.llm.grams import Values, count_keys, grams, score_blocks, written
 from encore.llm.words import WordHashes, split_words
-from encore.session import ensure_checkpoint_dir
 
 _DEPTH = 5
 _END = b" "  # the end of a text, as a token that no word equals
 
 
-def _log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for positive numbers, to about 10 digits."""
-    x = x.cast("double")
-    shifted = x + 6
-    series = (shifted - 0.5) * F.log(shifted) - shifted + 0.5 * math.log(2 * math.pi) + 1 / (12 * shifted) - 1 / (360 * shifted**3)
-    return series - F.log(reduce(lambda a, b: a * b, (x + step for step in range(6))))
+_log_gamma = np.frompyfunc(math.lgamma, 1, 1)
 
 
-def _estimate(zeros: Column, ones: Column) -> Column:
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+    parts = (_log_gamma(zeros + 0.5), _log_gamma(ones + 0.5), -_log_gamma(zeros + ones + 1.0))
+    return sum(part.astype(float) for part in parts) - math.log(math.pi)
+
+
+class _Level:
+    """The nodes of one depth among the decisions of some n-grams."""
+
+    def __init__(self, decisions: np.ndarray, bits: np.ndarray, counts: np.ndarray, size: int, deeper: _Level | None):
+        # A decision is the context above the eight bits that name the node in its byte.
+        self.nodes, self.first, self.place = np.unique(
+            decisions & ((1 << 8 * (size + 1)) - 1), return_index=True, return_inverse=True
+        )
+        self.zeros = np.bincount(self.place, counts * (1 - bits), len(self.nodes))
+        self.ones = np.bincount(self.place, counts * bits, len(self.nodes))
+        self.coded, self.own = _estimate(self.zeros, self.ones), np.ones(len(self.nodes))
+        if deeper is not None:
+            below = np.bincount(self.place[deeper.first], deeper.coded, len(self.nodes))
+            both = np.logaddexp(self.coded, below)
+            self.coded, self.own = both - math.log(2), np.exp(self.coded - both)
+
+    def mix(self, deeper: np.ndarray | float) -> np.ndarray:
+        """Probability of a one for each decision, given that of the deeper contexts."""
+        one, own = ((self.ones + 0.5) / (self.zeros + self.ones + 1))[self.place], self.own[self.place]
+        return own * one + (1 - own) * deeper
+
+
+def _subtree(table: pa.Table, depth: int) -> tuple[_Level, np.ndarray, np.ndarray]:
+    """Depth 2 of the tree below one pair of bytes, and each decision's bit and probability there."""
+    keys, counts = table.column("key").to_numpy(), table.column("n").to_numpy()
+    at = np.arange(8)
+    node = (1 << at) | (keys[:, None] & 255) >> (8 - at)
+    bits = ((keys[:, None] >> (7 - at)) & 1).ravel()
+    decisions = ((keys[:, None] >> 8 << 8) | node).ravel()
+    levels = [None]
+    for size in range(depth, 1, -1):
+        levels.append(_Level(decisions, bits, np.repeat(counts, 8), size, levels[-1]))
+    chance = 0.0
+    for level in levels[1:]:
+        chance = level.mix(chance)
+    return levels[-1], bits, chance
 
 
 def context_tree(counts: DataFrame, depth: int = _DEPTH) -> DataFrame:
     """Log10 probability (``value``) of the last byte of each n-gram (``key``) after the others.
 
-    ``counts`` has the ``depth + 1``-grams as ``key`` and their count ``n``, which may be 0.
+    ``counts`` has the ``depth + 1``-grams as ``key`` and their count ``n``, which
+    may be 0. N-grams that share the last two bytes of their context are worked
+    on together: such a group holds distinct n-grams only, so no frequent
+    text makes it large. Depths 0 and 1 have at most 65,536 nodes in all.
     """
-    bits = counts.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("at")).select(
-        "key", "n", F.shiftright("key", 8).alias("context"),
-        F.expr("(1L << at) | ((key & 255) >> (8 - at))").alias("node"),
-        F.expr("(key >> (7 - at)) & 1").alias("bit"),
-    )
-    level = (
-        bits.groupBy("context", "node")
-        .agg(F.sum(F.expr("n * (1 - bit)")).alias("zeros"), F.sum(F.expr("n * bit")).alias("ones"))
-        .withColumn("coded", _estimate(F.col("zeros"), F.col("ones"))).withColumn("own", F.lit(1.0)).checkpoint()
-    )
-    levels = [level]
-    for size in reversed(range(depth)):
-        up = level.groupBy(F.col("context").bitwiseAND((1 << 8 * size) - 1).alias("context"), "node").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("below")
-        ).withColumn("here", _estimate(F.col("zeros"), F.col("ones")))
-        best = F.greatest("here", "below")
-        both = best + F.log(F.exp(F.col("here") - best) + F.exp(F.col("below") - best))
-        level = up.select(
-            "context", "node", "zeros", "ones", (both - math.log(2)).alias("coded"), F.exp(F.col("here") - both).alias("own")
-        ).checkpoint()
-        levels.append(level)
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    mixed = levels[-1].select("context", "node", (F.col("own") * one).alias("mixed"), (1 - F.col("own")).alias("rest"))
-    for size, level in enumerate(reversed(levels[:-1]), 1):
-        parent = mixed.toDF("_context", "node", "_mixed", "_rest")
-        short = F.col("context").bitwiseAND((1 << 8 * (size - 1)) - 1)
-        mixed = level.withColumn("_context", short).join(parent, ["_context", "node"]).select(
-            "context", "node", (F.col("_mixed") + F.col("_rest") * F.col("own") * one).alias("mixed"),
-            (F.col("_rest") * (1 - F.col("own"))).alias("rest"),
-        )
-    chance = F.when(F.col("bit") == 1, F.col("mixed")).otherwise(1 - F.col("mixed"))
-    return bits.join(mixed, ["context", "node"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
+    counts = counts.withColumn("pair", F.shiftright("key", 8).bitwiseAND(0xFFFF))
+
+    def summed(table: pa.Table) -> pa.Table:
+        top, _, _ = _subtree(table, depth)
+        return pa.table({"node": top.nodes, "zeros": top.zeros, "ones": top.ones, "coded": top.coded})
+
+    tops = written(counts.groupBy("pair").applyInArrow(summed, "node long, zeros double, ones double, coded double"))
+
+    def mixed(table: pa.Table) -> pa.Table:
+        # One node of the byte after every pair of bytes: 65,536 rows at most.
+        node, zeros, ones, coded = (table.column(name).to_numpy() for name in ("node", "zeros", "ones", "coded"))
+        _, place = np.unique(node >> 8 & 255, return_inverse=True)
+        own, one = [], []
+        for place in (place, np.zeros(place.max() + 1, np.int64)):
+            zeros, ones, below = (np.bincount(place, values) for values in (zeros, ones, coded))
+            here = _estimate(zeros, ones)
+            both = np.logaddexp(here, below)
+            coded = both - math.log(2)
+            own.append(np.exp(here - both))
+            one.append((ones + 0.5) / (zeros + ones + 1))
+        _, place = np.unique(node >> 8 & 255, return_inverse=True)
+        known = own[1] * one[1] + (1 - own[1]) * own[0] * one[0]
+        rest = (1 - own[1]) * (1 - own[0])
+        return pa.table({"pair": node >> 8, "node": node, "known": known[place], "rest": rest[place]})
+
+    def valued(table: pa.Table, shorter: pa.Table) -> pa.Table:
+        top, bits, chance = _subtree(table, depth)
+        order = np.argsort(shorter.column("node").to_numpy())  # the same nodes as in top
+        known, rest = (shorter.column(name).to_numpy()[order][top.place] for name in ("known", "rest"))
+        one = known + rest * chance
+        value = np.log10(np.where(bits == 1, one, 1 - one)).reshape(-1, 8).sum(axis=1)
+        return pa.table({"key": table.column("key"), "value": value})
+
+    shorter = tops.groupBy(F.col("node").bitwiseAND(255)).applyInArrow(mixed, "pair long, node long, known double, rest double")
+    return counts.groupBy("pair").cogroup(shorter.groupBy("pair")).applyInArrow(valued, "key long, value double")
 
 
 def _tokens(words: WordHashes, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,13 +140,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     Null texts count as empty: one end token. Without any text to learn from,
     every decision has probability one half. An empty table gives no row.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
 
     def keys(texts: list[bytes]) -> np.ndarray:
         return np.concatenate([_tokens(WordHashes(), texts)[0], grams(texts, _DEPTH + 1)[0]])
 
     docs = docs.withColumn("learn", F.coalesce(learn, F.lit(False))).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "learn")
-    counts = count_keys(docs, keys).filter("key >= 0 OR n > 0").checkpoint()
+    counts = written(count_keys(docs, keys).filter("key >= 0 OR n > 0"))
     tokens = counts.filter("key < 0")
     total, kinds = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     values = tokens.select("key", F.col("n").cast("double").alias("value")).unionByName(context_tree(counts.filter("key >= 0")))

@@ -17,12 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.words import utf8
+from encore.session import new_run_dir
 
 _BLOCK = 32 << 20  # mean bytes of text in a block
 _PART = 2 << 20  # bytes of text turned into n-grams at once
 _END = b"\xff"  # never part of UTF-8
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a compressed table in the shared folder, which cuts its lineage."""
+    path = new_run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parts(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts of about ``_PART`` bytes, each with the row of the first."""
     texts = utf8(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
