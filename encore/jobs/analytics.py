@@ -324,7 +324,7 @@ WITH d AS (SELECT DISTINCT user_id, CAST(start_time AS DATE) AS day FROM ({_PLAY
 r AS (SELECT user_id, min(day) AS s, max(day) AS e FROM (
         SELECT *, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS island FROM d)
       GROUP BY user_id, island),
-last AS (SELECT max(day) AS m FROM d)
+last AS (SELECT CAST(make_timestamp(max(ts) * 1000) AS DATE) AS m FROM log_events)
 SELECT user_id,
        CAST(max({{'len': e - s + 1, 's': s}}).len AS INTEGER) AS longest_streak_days,
        max({{'len': e - s + 1, 's': s}}).s AS longest_streak_start,

@@ -60,9 +60,14 @@ def replace_hours(
 ) -> None:
     """Rebuild the given hours and replace exactly their partitions in ``target``.
 
-    Partitions of other hours are kept. An hour with no plays writes nothing.
+    Partitions of other hours are kept. Each hour also gets one marker row
+    without a start time, which readers leave out: it makes an hour whose plays
+    have vanished from the source replace its old partition as well.
     """
-    rows = hour_rows(spark, logs, songs, hours)
+    markers = spark.createDataFrame(
+        [(hour,) for hour in sorted(set(hours))], T.StructType([T.StructField("hour_start", T.TimestampNTZType())])
+    )
+    rows = hour_rows(spark, logs, songs, hours).unionByName(markers, allowMissingColumns=True)
     # Rebalancing on the hour lets adaptive execution split a busy hour and merge quiet ones.
     (
         rows.hint("rebalance", "hour_start")
@@ -74,52 +79,33 @@ def replace_hours(
 
 
 def read_hourly_fact(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(HOURLY_FACT).parquet(target).select(*[f.name for f in HOURLY_FACT.fields])
+    """The stored plays, without the marker row of each hour."""
+    stored = spark.read.schema(HOURLY_FACT).parquet(target).filter("start_time IS NOT NULL")
+    return stored.select(*[f.name for f in HOURLY_FACT.fields])
 
 
 def request_waves(requests: Iterable[tuple[int, dt.datetime]]) -> list[list[dt.datetime]]:
-    """Group requests, already in request order, into waves of distinct hours.
+    """Group requests, already in request order, so that the n-th request of an hour is in the n-th wave.
 
-    Consecutive requests join one wave until an hour repeats; applying a wave
-    as one write of its (distinct) partitions equals applying its requests one
-    by one, so request order is preserved exactly.
+    Hours do not depend on each other, so applying each wave as one write of
+    its distinct partitions gives every hour its own requests in their order.
     """
     waves: list[list[dt.datetime]] = []
-    current: list[dt.datetime] = []
-    seen: set[dt.datetime] = set()
+    times: dict[dt.datetime, int] = {}
     for _, hour in requests:
-        if hour in seen:
-            waves.append(current)
-            current, seen = [], set()
-        current.append(hour)
-        seen.add(hour)
-    if current:
-        waves.append(current)
+        wave = times.get(hour, 0)
+        times[hour] = wave + 1
+        if wave == len(waves):
+            waves.append([])
+        waves[wave].append(hour)
     return waves
 
 
 def replay_requests(
-    spark: SparkSession,
-    logs: DataFrame,
-    songs: DataFrame,
-    target: str,
-    requests: Sequence[tuple[int, dt.datetime]],
-    snapshot_source: bool = True,
+    spark: SparkSession, logs: DataFrame, songs: DataFrame, target: str, requests: Sequence[tuple[int, dt.datetime]]
 ) -> int:
-    """Apply hourly load requests (run id, hour) in order; returns the number of writes.
-
-    With ``snapshot_source`` (the source does not change during the replay),
-    a repeated request rewrites exactly the rows its hour already holds, so it
-    is a no-op: only the first request of each hour writes, and all of them
-    form one wave. Otherwise requests are applied in waves of distinct hours.
-    """
-    if snapshot_source:
-        first_seen: dict[dt.datetime, int] = {}
-        for run_id, hour in requests:
-            first_seen.setdefault(hour, run_id)
-        waves = [list(first_seen)] if first_seen else []
-    else:
-        waves = request_waves(requests)
+    """Apply all hourly load requests (run id, hour); returns the number of writes."""
+    waves = request_waves(requests)
     for wave in waves:
         replace_hours(spark, logs, songs, target, wave)
     return len(waves)

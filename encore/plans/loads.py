@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import new_run_dir
 from encore.operators import quality
 from encore.operators.tables import TableSet, read_parquet, write_parquet
 from encore.plans import hourly, lake, warehouse
@@ -180,12 +181,15 @@ class HourlyLoad:
         return report
 
     def check(self, rules: DataFrame) -> DataFrame:
-        """Evaluate the scalar SQL checks with this run's tables as the current database."""
+        """Evaluate the scalar SQL checks with this run's tables as the current database, and store the report."""
         spark = self.tables.spark
         previous = spark.catalog.currentDatabase()
         spark.catalog.setCurrentDatabase(self.tables.database)
         try:
-            return quality.run_checks(spark, rules)
+            # Stored first, so the report outlives a run that fails on it.
+            path = new_run_dir(spark, "quality-report")
+            quality.run_checks(spark, rules).write.parquet(path)
+            return spark.read.parquet(path)
         finally:
             spark.catalog.setCurrentDatabase(previous)
 

@@ -83,7 +83,13 @@ def _ntz(ts_col) -> F.Column:
 def count_plays_per_hour(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Count plays per event-time hour from the arriving files, each window written once."""
+    """Count plays per event-time hour from the arriving files, each window written once.
+
+    The watermark moves between micro-batches, so rows are only safe from being
+    dropped if no batch runs far ahead of files that are still unread. Without
+    ``max_files_per_trigger`` all files present form one batch. Set it only where
+    files arrive in the order of their days.
+    """
     logs = read_log_stream(spark, source, max_files_per_trigger)
     plays = logs.filter(is_play()).withColumn("event_time", F.timestamp_seconds(epoch_seconds("ts")))
     counts = (

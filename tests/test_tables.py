@@ -118,27 +118,34 @@ def test_hour_slices_equal_whole_fact_whatever_the_reloads(spark, sf0001):
     assert_same_bag(incremental.hour_slice_reload(spark, sf0001), duck(sf0001), incremental.HOUR_SLICE_RELOAD_SQL)
 
 
-def test_request_waves_keep_order():
+def test_request_waves_hold_the_nth_request_of_each_hour():
     h = [dt.datetime(2018, 11, 1, i) for i in range(3)]
-    waves = inc.request_waves([(1, h[0]), (2, h[1]), (3, h[1]), (4, h[2]), (5, h[0])])
-    assert waves == [[h[0], h[1]], [h[1], h[2], h[0]]]
+    waves = inc.request_waves([(1, h[0]), (2, h[1]), (3, h[1]), (4, h[2]), (5, h[0]), (6, h[1])])
+    assert waves == [[h[0], h[1], h[2]], [h[1], h[0]], [h[1]]]
 
 
-def test_replay_in_waves_equals_snapshot_replay(spark, sf0001):
+def test_later_request_sees_the_changed_source(spark, sf0001):
     from encore.sources.tables import read_logs, read_songs
 
     logs, songs = read_logs(spark, sf0001), read_songs(spark, sf0001)
     hours = [r[0] for r in duck(sf0001).execute(
         "SELECT DISTINCT date_trunc('hour', make_timestamp((ts // 1000) * 1000000)) AS h FROM log_events "
-        "WHERE page = 'NextSong' ORDER BY h LIMIT 6"
+        "WHERE page = 'NextSong' ORDER BY h LIMIT 3"
     ).fetchall()]
-    requests = [(i, hours[i % 6]) for i in range(9)]
-    a, b = new_run_dir(spark, "t-wave") + "/t", new_run_dir(spark, "t-snap") + "/t"
-    assert inc.replay_requests(spark, logs, songs, a, requests, snapshot_source=False) == 2
-    assert inc.replay_requests(spark, logs, songs, b, requests, snapshot_source=True) == 1
-    ra = sorted(map(tuple, inc.read_hourly_fact(spark, a).collect()), key=str)
-    rb = sorted(map(tuple, inc.read_hourly_fact(spark, b).collect()), key=str)
-    assert ra == rb and len(ra) > 0
+    target = new_run_dir(spark, "t-replay") + "/t"
+
+    def stored():
+        return {r["hour_start"]: r["count"] for r in inc.read_hourly_fact(spark, target).groupBy("hour_start").count().collect()}
+
+    assert inc.replay_requests(spark, logs, songs, target, [(i, hours[i % 3]) for i in range(4)]) == 2
+    before = stored()
+    assert set(before) == set(hours)
+    # The first hour loses all its plays in the source; only a request for it changes what is stored.
+    emptied = logs.filter(F.col("ts") >= int((hours[0] - dt.datetime(1970, 1, 1)).total_seconds() + 3600) * 1000)
+    inc.replay_requests(spark, emptied, songs, target, [(9, hours[1])])
+    assert stored() == before
+    inc.replay_requests(spark, emptied, songs, target, [(10, hours[0])])
+    assert stored() == {hour: before[hour] for hour in hours[1:]}
 
 
 def test_reset_empties_and_reload_holds_one_load(spark, sf0001):
