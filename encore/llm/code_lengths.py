@@ -16,6 +16,7 @@ scored from the same table.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ _DEPTH = 5
 _END = b" "  # the end of a text, as a token that no word equals
 
 
+_known_words = cache(WordHashes)  # one memory of word hashes for each Python process
 _log_gamma = np.frompyfunc(math.lgamma, 1, 1)
 
 
@@ -142,7 +144,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """
 
     def keys(texts: list[bytes]) -> np.ndarray:
-        return np.concatenate([_tokens(WordHashes(), texts)[0], grams(texts, _DEPTH + 1)[0]])
+        return np.concatenate([_tokens(_known_words(), texts)[0], grams(texts, _DEPTH + 1)[0]])
 
     docs = docs.withColumn("learn", F.coalesce(learn, F.lit(False))).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "learn")
     counts = written(count_keys(docs, keys).filter("key >= 0 OR n > 0"))
@@ -152,7 +154,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(values: Values):
         def apply(texts: list[bytes]) -> list[np.ndarray]:
-            tokens, first = _tokens(WordHashes(), texts)
+            tokens, first = _tokens(_known_words(), texts)
             seen = values.of(tokens)
             lengths = np.diff(np.append(first, len(tokens)))
             codes, start = grams(texts, _DEPTH + 1)

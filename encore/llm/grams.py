@@ -119,8 +119,10 @@ class Values:
         self.keys, self.values = np.append(keys[order], np.iinfo(np.int64).max), np.append(values[order], 0.0)
 
     def of(self, keys: np.ndarray, default: float = 0.0) -> np.ndarray:
-        at = np.searchsorted(self.keys, keys)
-        return np.where(self.keys[at] == keys, self.values[at], default)
+        # Sorted distinct keys are looked up far faster than each key where it stands.
+        known, place = np.unique(keys, return_inverse=True)
+        at = np.searchsorted(self.keys, known)
+        return np.where(self.keys[at] == known, self.values[at], default)[place]
 
 
 def score_blocks(
