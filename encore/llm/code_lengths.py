@@ -30,7 +30,6 @@ _DEPTH = 5
 _END = b" "  # the end of a text, as a token that no word equals
 
 
-_known_words = cache(WordHashes)  # one memory of word hashes for each Python process
 _log_gamma = np.frompyfunc(math.lgamma, 1, 1)
 
 
@@ -123,6 +122,12 @@ def context_tree(counts: DataFrame, depth: int = _DEPTH) -> DataFrame:
     return counts.groupBy("pair").cogroup(shorter.groupBy("pair")).applyInArrow(valued, "key long, value double")
 
 
+@cache
+def _known_words() -> WordHashes:
+    """One memory of word hashes for each Python process."""
+    return WordHashes()
+
+
 def _tokens(words: WordHashes, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Negative keys of all tokens of the texts, and the place of each text's first."""
     tokens = [split_words(text) + [_END] for text in texts]
