@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import utf8
+from encore.llm.words import distinct, utf8
 from encore.session import new_run_dir
 
 _BLOCK = 32 << 20  # mean bytes of text in a block
@@ -143,7 +143,7 @@ def score_blocks(
     placed = docs.select(F.col("doc_id").cast("long"), "text", block).repartition("block")
 
     def needed(table: pa.Table) -> pa.Table:
-        found = np.unique(np.concatenate([np.unique(keys(texts)) for _, texts in parts(table.column("text"))]))
+        found = distinct(np.concatenate([distinct(keys(texts)) for _, texts in parts(table.column("text"))]))
         return pa.table({"block": np.full(len(found), table.column("block")[0].as_py()), "key": found})
 
     def scored(table: pa.Table, fetched: pa.Table) -> pa.Table:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.grams import Values, count_keys, grams, score_blocks
+from encore.llm.words import distinct
 from encore.session import ensure_checkpoint_dir
 
 _ORDER = 4
@@ -59,7 +60,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 
 def _keys(texts: list[bytes]) -> np.ndarray:
     """Keys of all values that the n-grams of the texts need, at every order."""
-    found, code = [], np.unique(grams(texts, _ORDER)[0])
+    found, code = [], distinct(grams(texts, _ORDER)[0])
     for order in range(_ORDER, 0, -1):
         found += [code + (order << _TAG), np.unique(code >> 8) + (_weight_key(order) << _TAG)]
         code = np.unique(code & ((1 << 8 * (order - 1)) - 1))

@@ -41,6 +41,12 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting beats the hash table of ``np.unique`` on long arrays."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words.
 
@@ -54,4 +60,4 @@ def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
     for offset in range(min(width, len(hashes))):
         mixed = (mixed ^ hashes[offset : offset + count]) * _MIX
         mixed ^= mixed >> _HALF
-    return np.unique(mixed)
+    return distinct(mixed)
