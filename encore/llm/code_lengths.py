@@ -8,35 +8,41 @@ probability of a decision mixes the estimates of all depths by these weights.
 
 Spark counts the n-grams of the whole corpus and builds the tree below every
 pair of bytes apart, then its two shortest depths, which gives each n-gram its
-probability. N-grams that
-occur only in other texts take part with a count of zero, so every text can be
-scored from the same table.
+probability. N-grams that occur only in other texts take part with a count of
+zero, so every text can be scored from the same table.
 """
 
 from __future__ import annotations
 
 import math
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.grams import Values, count_keys, grams, score_blocks, written
-from encore.llm.words import WordHashes, split_words
 
 _DEPTH = 5
-_END = b" "  # the end of a text, as a token that no word equals
+_END = b" \xff "  # the end of a text, as a token that no word of UTF-8 equals
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_LETTERS = np.array([xxhash.xxh3_64_intdigest(bytes([letter])) for letter in range(256)], np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
+_HALVES = np.array([0.0, *(math.lgamma(twice / 2) for twice in range(1, 64))])
 
-_log_gamma = np.frompyfunc(math.lgamma, 1, 1)
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Log of the gamma function at positive multiples of one half; Stirling's series from 32 on."""
+    series = (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + 1 / (12 * x) - 1 / (360 * x**3)
+    return np.where(x < 32, _HALVES[np.minimum(2 * x, 63).astype(np.int64)], series)
 
 
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives a sequence with these counts."""
-    parts = (_log_gamma(zeros + 0.5), _log_gamma(ones + 0.5), -_log_gamma(zeros + ones + 1.0))
-    return sum(part.astype(float) for part in parts) - math.log(math.pi)
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
 class _Level:
@@ -122,18 +128,19 @@ def context_tree(counts: DataFrame, depth: int = _DEPTH) -> DataFrame:
     return counts.groupBy("pair").cogroup(shorter.groupBy("pair")).applyInArrow(valued, "key long, value double")
 
 
-@cache
-def _known_words() -> WordHashes:
-    """One memory of word hashes for each Python process."""
-    return WordHashes()
-
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Negative keys of all tokens of the texts, and the place of each text's first.
 
-def _tokens(words: WordHashes, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Negative keys of all tokens of the texts, and the place of each text's first."""
-    tokens = [split_words(text) + [_END] for text in texts]
-    lengths = np.array([len(row) for row in tokens])
-    hashes = words.of([word for row in tokens for word in row])
-    return (hashes | np.uint64(1 << 63)).view(np.int64), np.cumsum(lengths) - lengths
+    A word's key is its polynomial hash: a difference of running sums over the
+    letters, moved to the word's start.
+    """
+    letters = np.frombuffer(b"".join(text.lower() + _END for text in texts), np.uint8)
+    edges = np.flatnonzero(np.diff(_WHITE[letters], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.append(np.uint64(0), np.cumsum(_LETTERS[letters] * np.cumprod(np.full(len(letters), _BASE))))
+    hashes = (sums[ends] - sums[starts]) * np.cumprod(np.full(len(letters), _INVERSE))[starts]
+    lengths = np.array([len(text) + len(_END) for text in texts])
+    return (hashes | np.uint64(1 << 63)).view(np.int64), np.searchsorted(starts, np.cumsum(lengths) - lengths)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -149,7 +156,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """
 
     def keys(texts: list[bytes]) -> np.ndarray:
-        return np.concatenate([_tokens(_known_words(), texts)[0], grams(texts, _DEPTH + 1)[0]])
+        return np.concatenate([_tokens(texts)[0], grams(texts, _DEPTH + 1)[0]])
 
     docs = docs.withColumn("learn", F.coalesce(learn, F.lit(False))).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "learn")
     counts = written(count_keys(docs, keys).filter("key >= 0 OR n > 0"))
@@ -159,7 +166,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(values: Values):
         def apply(texts: list[bytes]) -> list[np.ndarray]:
-            tokens, first = _tokens(_known_words(), texts)
+            tokens, first = _tokens(texts)
             seen = values.of(tokens)
             lengths = np.diff(np.append(first, len(tokens)))
             codes, start = grams(texts, _DEPTH + 1)

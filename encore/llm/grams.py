@@ -49,16 +49,15 @@ def grams(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     text's first code, for ``np.add.reduceat``.
     """
     padding = b"\0" * (size - 1)
-    letters = np.frombuffer(b"".join(padding + text + _END for text in texts), np.uint8)
-    codes = np.zeros(len(letters) - size + 1, np.int64)
-    for place in range(size):
-        codes = codes << 8 | letters[place : len(letters) - size + 1 + place]
+    letters = b"".join([*(padding + text + _END for text in texts), b"\0" * 8])
+    # The eight bytes from each place on, as one number; the n-gram is its upper part.
+    eights = np.ndarray(len(letters) - 8, ">u8", letters, strides=(1,))
+    codes = (eights >> np.uint64(64 - 8 * size)).astype(np.int64)
     lengths = np.array([len(text) + 1 for text in texts])
     firsts = np.cumsum(lengths) - lengths
     # Codes that end inside the padding of the next text are left out.
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    inner = np.arange(lengths.sum()) + owner * (size - 1)
-    return codes[inner], firsts
+    starts = firsts + np.arange(len(texts)) * (size - 1)
+    return np.concatenate([codes[start : start + length] for start, length in zip(starts, lengths)]), firsts
 
 
 class Tally:
@@ -112,17 +111,29 @@ def count_keys(docs: DataFrame, keys: Callable[[list[bytes]], np.ndarray]) -> Da
 
 
 class Values:
-    """Values of sorted keys; a key without one has the default."""
+    """Values of distinct keys; a key without one has the default.
+
+    A key is looked up in the slot of its hash. Where another key took the slot,
+    it is searched for among all keys.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.values = np.append(keys[order], np.iinfo(np.int64).max), np.append(values[order], 0.0)
+        self.shift = np.uint64(62 - len(keys).bit_length())
+        self.slots = np.full(1 << (64 - int(self.shift)), len(keys), np.int32)
+        self.slots[self._slot(self.keys[:-1])] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
     def of(self, keys: np.ndarray, default: float = 0.0) -> np.ndarray:
-        # Sorted distinct keys are looked up far faster than each key where it stands.
-        known, place = np.unique(keys, return_inverse=True)
-        at = np.searchsorted(self.keys, known)
-        return np.where(self.keys[at] == known, self.values[at], default)[place]
+        at = self.slots[self._slot(keys)]
+        missed = np.flatnonzero(self.keys[at] != keys)
+        # Sorted distinct keys are searched for far faster than each key where it stands.
+        known, place = np.unique(keys[missed], return_inverse=True)
+        at[missed] = np.searchsorted(self.keys, known)[place]
+        return np.where(self.keys[at] == keys, self.values[at], default)
 
 
 def score_blocks(
