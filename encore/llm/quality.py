@@ -14,13 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.grams import Values, count_keys, grams, score_blocks
+from encore.llm.grams import Values, count_keys, grams, score_blocks, written
 from encore.llm.words import distinct
 from encore.session import ensure_checkpoint_dir
 
 _ORDER = 4
 _TAG = 48  # keys hold the n-gram's code below this bit, and above it what the value is
 _SYMBOLS = 257
+_BITS = 1 << 27  # places for hashed ids in the bitmap of trusted documents
 
 
 def _weight_key(order: int) -> int:
@@ -81,6 +82,25 @@ def _perplexity(values: Values):
     return apply
 
 
+def _listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, without moving their texts.
+
+    A bitmap of hashed ids, of 16 MB at most, goes to all tasks. The few other
+    documents that it lets through are found by their ids alone and taken out.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    marked = F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1
+
+    def through(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", bucket).join(F.broadcast(bits), "bucket").filter(marked).select(rows.columns)
+
+    others = written(through(docs.select("doc_id")).join(ids, "doc_id", "left_anti").distinct())
+    return through(docs.filter("doc_id IS NOT NULL")).join(others, "doc_id", "left_anti")
+
+
 def judge_quality(docs: DataFrame, trusted: DataFrame, low: float = 0.002, high: float = 0.99) -> DataFrame:
     """Perplexity of every whole text, and whether it lies in the range of trusted text.
 
@@ -96,7 +116,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, low: float = 0.002, high:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang")
     marks = trusted.select("doc_id").distinct().withColumn("held", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
-    training = docs.join(marks.filter("NOT held"), "doc_id", "left_semi").withColumn("learn", F.lit(True))
+    training = _listed(docs, marks.filter("NOT held")).withColumn("learn", F.lit(True))
     counts = count_keys(training, lambda texts: grams(texts, _ORDER)[0])
     scored = score_blocks(docs, kneser_ney(counts), _keys, _perplexity, {"perplexity": "double"}).checkpoint()
     langs = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang")).dropDuplicates(["doc_id"])
