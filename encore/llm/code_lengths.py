@@ -134,13 +134,16 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     A word's key is its polynomial hash: a difference of running sums over the
     letters, moved to the word's start.
     """
-    letters = np.frombuffer(b"".join(text.lower() + _END for text in texts), np.uint8)
-    edges = np.flatnonzero(np.diff(_WHITE[letters], prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.append(np.uint64(0), np.cumsum(_LETTERS[letters] * np.cumprod(np.full(len(letters), _BASE))))
-    hashes = (sums[ends] - sums[starts]) * np.cumprod(np.full(len(letters), _INVERSE))[starts]
+    letters = np.frombuffer(b"".join([b" ", *(text.lower() + _END for text in texts)]), np.uint8)
+    edges = np.flatnonzero(np.diff(_WHITE[letters]))  # the places before each word and at its last letter
+    before, last = edges[::2], edges[1::2]
+    sums = np.full(len(letters), _BASE)
+    np.cumprod(sums, out=sums)
+    sums *= _LETTERS[letters]
+    np.cumsum(sums, out=sums)
+    hashes = (sums[last] - sums[before]) * _INVERSE ** before.astype(np.uint64)
     lengths = np.array([len(text) + len(_END) for text in texts])
-    return (hashes | np.uint64(1 << 63)).view(np.int64), np.searchsorted(starts, np.cumsum(lengths) - lengths)
+    return (hashes | np.uint64(1 << 63)).view(np.int64), np.searchsorted(before, np.cumsum(lengths) - lengths)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:

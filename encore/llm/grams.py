@@ -52,7 +52,7 @@ def grams(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     letters = b"".join([*(padding + text + _END for text in texts), b"\0" * 8])
     # The eight bytes from each place on, as one number; the n-gram is its upper part.
     eights = np.ndarray(len(letters) - 8, ">u8", letters, strides=(1,))
-    codes = (eights >> np.uint64(64 - 8 * size)).astype(np.int64)
+    codes = (eights >> np.uint64(64 - 8 * size)).view(np.int64)
     lengths = np.array([len(text) + 1 for text in texts])
     firsts = np.cumsum(lengths) - lengths
     # Codes that end inside the padding of the next text are left out.
