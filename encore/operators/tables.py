@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,17 +90,20 @@ class TableSet:
     def replace(
         self, table: str, rows: DataFrame, validate: Callable[[DataFrame], None] | None = None
     ) -> None:
-        """Replace the table's rows with ``rows`` after ``validate`` accepts them.
+        """Replace the table's rows with ``rows`` after the written files are found whole.
 
-        The new rows are written once, to a fresh folder, and validated there;
-        only then is the table switched to the new folder, a catalog change.
+        The new rows are written once, to a fresh folder. Its files must have the
+        table's columns and as many rows as were given, and ``validate`` may refuse
+        them too; only then is the table switched to the new folder, a catalog change.
         A load that fails while computing, writing or validating leaves the
         table on its previous rows, and no earlier file is deleted.
         """
         conformed = self.conform(table, rows)
         schema = self.table(table).schema
         version = f"{self.root}/{table}-{uuid.uuid4().hex[:12]}"
-        conformed.write.mode("errorifexists").parquet(version)
+        given = Observation()
+        conformed.observe(given, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
+        check_written(self.spark.read.parquet(version), schema, given.get.get("rows", 0))
         written = self.spark.read.schema(schema).parquet(version)
         if validate is not None:
             validate(written)
@@ -142,6 +145,16 @@ class TableSet:
         return self.spark.createDataFrame(out.collect(), "table_name string, row_count bigint")
 
 
+def check_written(written: DataFrame, schema: T.StructType, rows: int) -> None:
+    """Raise ``ValueError`` unless ``written`` has the names and types of ``schema`` and ``rows`` rows."""
+    found, wanted = ([(f.name, f.dataType) for f in fields] for fields in (written.schema, schema))
+    if found != wanted:
+        raise ValueError(f"written columns {found} are not the table's {wanted}")
+    stored = written.count()
+    if stored != rows:
+        raise ValueError(f"{stored} rows were written of {rows}")
+
+
 def write_parquet(
     df: DataFrame,
     path: str,

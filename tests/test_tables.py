@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_bag, duck
 from encore.jobs import incremental, star, warehousing
-from encore.operators.tables import TableSet
+from encore.operators.tables import TableSet, check_written
 from encore.plans import incremental as inc
 from encore.plans.loads import USERS
 from encore.session import new_run_dir
@@ -154,3 +154,18 @@ def test_reset_empties_and_reload_holds_one_load(spark, sf0001):
     for r in rows:
         assert r["after_reset"] == 0
         assert r["after_reload"] == r["first_load"]
+
+
+def test_replace_checks_what_was_written(spark):
+    tables = TableSet(spark, new_run_dir(spark, "t-written"))
+    tables.create_if_missing({"users": USERS})
+    tables.replace("users", spark.createDataFrame([(1, "A", "B", "F", "free"), (1, "A", "B", "F", "free")], USERS))
+    assert tables.table("users").count() == 2
+    tables.replace("users", spark.createDataFrame([], USERS))
+    assert tables.table("users").count() == 0
+    stored = tables.table("users")
+    check_written(stored, USERS, 0)
+    with pytest.raises(ValueError, match="0 rows were written of 3"):
+        check_written(stored, USERS, 3)
+    with pytest.raises(ValueError, match="written columns"):
+        check_written(stored.drop("level"), USERS, 0)
