@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from encore.jobs import analytics, audits, columns, incremental, loads, star, warehousing
+from encore.jobs import analytics, audits, catalogue, columns, incremental, loads, star, warehousing
 
-MODULES = [star, columns, audits, analytics, loads, warehousing, incremental]
+MODULES = [star, columns, audits, analytics, catalogue, loads, warehousing, incremental]
 
 
 def jobs() -> dict:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 LOG_EVENTS = "log_events"
 SONG_CATALOGUE = "song_catalogue"
+CATALOGUE_DELIVERIES = "catalogue_deliveries"
 LANDING_LINES = "landing_lines"
 JSON_PATHS = "json_paths"
 QUALITY_RULES = "quality_rules"

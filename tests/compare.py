@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["log_events", "song_catalogue", "landing_lines", "json_paths", "quality_rules", "load_runs"]
+TABLES = ["log_events", "song_catalogue", "catalogue_deliveries", "landing_lines", "json_paths", "quality_rules", "load_runs"]
 
 
 def duck(folder: str):
