@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.jobs._sql import SONGS_WITHIN_WIDTH, STAGED_EVENTS
+from encore.jobs._sql import SONGS_WITHIN_WIDTH, STAGED_EVENTS, USER_ID
 from encore.jobs.loads import json_path_list
 from encore.jobs.star import (
     ARTISTS_HOURLY_SQL, FACT_HOURLY_SQL, MATCH_EXACT_SQL, SONGS_HOURLY_SQL, USERS_HOURLY_SQL, USERS_LAKE_SQL,
@@ -21,6 +21,8 @@ from encore.plans.loads import (
     HOURLY_TABLES, LAKE_SONGS, LAKE_TABLES, SONGPLAY_IDENTITY, USERS, HourlyLoad, WarehouseLoad, run_lake_load,
     staged_songs,
 )
+from encore.plans.loads import erase_users as delete_users
+from encore.plans.audience import cancellations
 from encore.functions.text import any_over_width
 from encore.plans.staging import as_json_inferred, songs_within_width, stage_events
 from encore.sources import landing
@@ -231,6 +233,24 @@ def write_plays_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def erase_users(spark: SparkSession, folder: str, users: DataFrame | None = None) -> DataFrame:
+    """Erase users from the stored log and lake tables; by default those who cancelled."""
+    logs, songs = _inputs(spark, folder)
+    lake_logs, lake_songs = _lake_inputs(spark, folder)
+    tables = _tables(spark, "erase")
+    for name, rows in {
+        "log_table": logs,
+        "users_table": lake.users_lake(lake_logs),
+        "songplays_table": lake.fact_lake(lake_logs, lake_songs),
+    }.items():
+        tables.create_if_missing({name: rows.schema})
+        tables.append(name, rows)
+    return delete_users(
+        tables, cancellations(logs) if users is None else users,
+        {"log_table": "userId", "users_table": "user_id", "songplays_table": "user_id"},
+    )
+
+
 # Monthly plays per level over the registered lake views.
 MONTHLY_PLAYS_BY_LEVEL = """
 SELECT level, substring(start_time, 1, 7) AS month, count(*) AS plays,
@@ -283,6 +303,23 @@ def landed_hourly_star_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.counts().unionByName(extra)
 
 
+# A stored user id text as the integer it gives, for the users who cancelled.
+_GONE = f"""
+  try_cast(CASE WHEN regexp_full_match(trim({{0}}), '[0-9]+') THEN trim({{0}}) END AS INTEGER)
+    IN (SELECT user_id FROM (SELECT *, {USER_ID} AS user_id FROM log_events)
+        WHERE page = 'Cancellation Confirmation' AND user_id IS NOT NULL)
+"""
+
+ERASE_USERS_SQL = f"""
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (gone) AS rows_erased,
+       count(*) - count(*) FILTER (gone) AS rows_after
+FROM (
+  SELECT 'log_table' AS table_name, coalesce({_GONE.format("userId")}, false) AS gone FROM log_events
+  UNION ALL SELECT 'users_table', coalesce({_GONE.format("user_id")}, false) FROM ({USERS_LAKE_SQL})
+  UNION ALL SELECT 'songplays_table', coalesce({_GONE.format("userId")}, false) FROM ({MATCH_EXACT_SQL})
+) GROUP BY table_name
+"""
+
 _LAKE_COUNTS = f"""
 SELECT 'song_table' AS table_name, count(DISTINCT song_id) AS row_count FROM song_catalogue
 UNION ALL SELECT 'artist_table', count(DISTINCT artist_id) FROM song_catalogue

@@ -19,6 +19,7 @@ from encore.operators import quality
 from encore.operators.tables import TableSet, read_parquet, write_parquet
 from encore.plans import hourly, lake, warehouse
 from encore.functions.clock import start_time
+from encore.functions.ids import user_id
 from encore.plans.staging import clean_songs, is_play, log_rejects, songs_within_width, stage_events
 from encore.sources.tables import LOG_KEYS, STAGING_EVENTS, STAGING_SONGS
 
@@ -284,6 +285,27 @@ def run_lake_load(
     return paths
 
 
+def erase_users(tables: TableSet, users: DataFrame, id_columns: dict[str, str]) -> DataFrame:
+    """Erase every row of ``users`` (one column, user_id) from the stored tables; rows before, erased and after.
+
+    ``id_columns`` names each table's user id column. An id text counts as the
+    integer it gives once trimmed; rows without such an id stay. Each table is
+    replaced as a whole, so a run that fails leaves readable tables behind.
+    """
+    report = []
+    for table, column in id_columns.items():
+        stored = tables.table(table)
+        before = stored.count()
+        keyed = stored.withColumn("_erase_id", user_id(F.col(column).cast("string")))
+        erased = users.select(F.col("user_id").alias("_erase_id")).distinct()
+        tables.replace(table, keyed.join(erased, "_erase_id", "left_anti").select(*stored.columns))
+        after = tables.table(table).count()
+        report.append((table, before, before - after, after))
+    return tables.spark.createDataFrame(
+        report, "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
+    )
+
+
 def with_play_month(plays: DataFrame) -> DataFrame:
     """Add year and month of the play, taken from the text start time."""
     t = F.to_timestamp_ntz(F.col("start_time"))
