@@ -77,7 +77,13 @@ def gap_sessions(logs: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = HOUR_MS
     resolved = resolved.withColumn("_start", F.last("_real", ignorenulls=True).over(in_order))
     sessions = resolved.groupBy("user_id", "_start").agg(
         F.max("_last").alias("_end"), F.sum("_events").alias("events"), F.sum("_plays").alias("plays"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_numbers")))).alias("session_numbers"),
+    )
+    # Counted as rows: a session that never pauses may run through any number of session numbers.
+    numbers = resolved.select("user_id", "_start", F.explode("_numbers").alias("_number")).groupBy(
+        "user_id", "_start"
+    ).agg(F.countDistinct("_number").alias("_distinct"))
+    sessions = sessions.join(numbers, ["user_id", "_start"], "left").withColumn(
+        "session_numbers", F.coalesce("_distinct", F.lit(0))
     )
     return sessions.select(
         "user_id",
