@@ -1,72 +1,76 @@
 """Passages that repeat across documents, removed by content-defined chunks of lines.
 
-A text is cut into chunks between lines. A long line is a chunk by itself; runs
-of shorter lines end where a rolling hash over the last two lines says so. Both
-rules look only at the lines nearby, so a passage is cut alike wherever it
-stands. Of all equal chunks in the corpus the first one stays. The others are
-removed after their bytes have been compared with it.
+From each line on, and up to each line, the shortest chunk that has enough words
+is looked up. Where a chunk ends depends only on the lines inside it, so a
+passage is cut alike wherever it stands, and its chunks cover it from its first
+line to its last. Of all equal chunks in the corpus the first one stays and the
+others are removed. Chunks are equal if 128 bits of their SHA-256 are, so the
+texts themselves need not be brought together.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.words import utf8
 from encore.session import ensure_checkpoint_dir
 
-_LONG = 20  # words from which a line is a chunk by itself
-_EVERY = 3  # mean number of short lines in a chunk
+_KEY = 16  # bytes of a chunk's key
 
 
-def line_chunks(text: bytes) -> list[tuple[int, int, bytes]]:
-    """First line, line after the last, and bytes of each chunk of a text."""
+def line_chunks(text: bytes, least: int) -> list[tuple[int, int, bytes]]:
+    """First line, line after the last, and bytes of the chunks of a text; they overlap.
+
+    A chunk has ``least`` words or more, and fewer without its first line or
+    without its last one. It begins and ends with a line that has words.
+    """
     lines = text.split(b"\n")
-    hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
-    long = [line.count(b" ") + 1 >= _LONG for line in lines]
-    chunks, start = [], 0
-    for end in range(1, len(lines) + 1):
-        if (
-            end == len(lines) or long[end - 1] or long[end]
-            or (end > 1 and (31 * hashes[end - 2] + hashes[end - 1]) % 1_000_003 % _EVERY == 0)
-        ):
-            chunks.append((start, end, b"\n".join(lines[start:end])))
-            start = end
-    return chunks
-
-
-def _keyed(least: int, with_text: bool):
+    filled = [(at, words) for at, words in enumerate(len(line.split()) for line in lines) if words]
+    spans, start, total = set(), 0, 0
+    for last, words in filled:
+        total += words
+        while total >= least:  # these starts lacked words before this line
+            spans.add((filled[start][0], last + 1))
+            total -= filled[start][1]
+            start += 1
+        if start:
+            spans.add((filled[start - 1][0], last + 1))
+    return [(first, last, b"\n".join(lines[first:last])) for first, last in sorted(spans)]
+
+
+def _keyed(least: int):
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, 1024):
                 batch = whole.slice(first, 1024)
                 rows = [
-                    (doc_id, start, end, xxhash.xxh3_64_intdigest(part) - (1 << 63), part if with_text else None)
+                    (doc_id, start, end, hashlib.sha256(part).digest()[:_KEY])
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")))
-                    for start, end, part in line_chunks(text)
-                    if part.count(b" ") + end - start >= least
+                    for start, end, part in line_chunks(text, least)
                 ]
                 if rows:
                     columns = list(zip(*rows))
-                    types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+                    types = [pa.int64(), pa.int32(), pa.int32(), pa.binary()]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(column, kind) for column, kind in zip(columns, types)],
-                        ["doc_id", "first", "last", "key", "part"],
+                        [pa.array(column, kind) for column, kind in zip(columns, types)], ["doc_id", "first", "last", "key"]
                     )
 
     return chunk
 
 
 def drop_repeated_chunks(docs: DataFrame, least: int = 20) -> DataFrame:
-    """``docs`` with every repeated chunk of ``least`` words or more left in one place only.
+    """``docs`` with every passage of ``least`` words or more left in one place only.
 
-    The place that stays is the one with the smallest ``doc_id``, then the
-    earliest line. All rows and columns are returned; only ``text`` changes, and
-    may become empty. Repeats inside one document count too.
+    A passage is a run of whole lines that occurs in more than one place. The
+    place that stays is the one with the smallest ``doc_id``, then the earliest
+    line. Blank lines around a passage stay. All rows and columns are returned;
+    only ``text`` changes, and may become empty. Repeats inside one document
+    count too.
 
     Null texts stay null. Rows without ``doc_id`` are left as they are. Rows that
     repeat a ``doc_id`` are treated alike where their lines are equal. An empty
@@ -74,28 +78,23 @@ def drop_repeated_chunks(docs: DataFrame, least: int = 20) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
-    schema = "doc_id long, first int, last int, key long, part binary"
-    chunks = texts.mapInArrow(_keyed(least, False), schema).drop("part").checkpoint()
+    chunks = texts.mapInArrow(_keyed(least), "doc_id long, first int, last int, key binary").checkpoint()
     stays = (
         chunks.groupBy("key").agg(F.min(F.struct("doc_id", "first")).alias("stay"), F.count(F.lit(1)).alias("_n"))
-        .filter("_n > 1").select("key", "stay.*").checkpoint()
-    )
-    kept = (
-        texts.join(stays.select("doc_id").distinct(), "doc_id", "left_semi")
-        .mapInArrow(_keyed(least, True), schema)
-        .join(stays, ["key", "doc_id", "first"], "left_semi")
-        .groupBy("key").agg(F.min("part").cast("string").alias("part"))
+        .filter("_n > 1").select("key", F.col("stay.doc_id").alias("_doc"), F.col("stay.first").alias("_first"))
     )
     repeats = (
-        chunks.join(stays.toDF("key", "_doc", "_first"), "key")
+        chunks.join(stays, "key")
         .filter((F.col("doc_id") != F.col("_doc")) | (F.col("first") != F.col("_first")))
-        .join(kept, "key")
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first", "last", "part")).alias("_repeats"))
+        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first", "last", "key")).alias("_repeats"))
     )
     lines = F.split("text", "\n")
-    equal = F.filter(
-        "_repeats", lambda r: F.array_join(F.slice(lines, r["first"] + 1, r["last"] - r["first"]), "\n") == r["part"]
-    )
+
+    def key(first: Column, last: Column) -> Column:
+        return F.substring(F.unhex(F.sha2(F.array_join(F.slice(lines, first + 1, last - first), "\n"), 256)), 1, _KEY)
+
+    # Rows that repeat a doc_id may hold other lines at the same place.
+    equal = F.filter("_repeats", lambda r: key(r["first"], r["last"]) == r["key"])
     cut = F.flatten(F.transform(equal, lambda r: F.sequence(r["first"], r["last"] - 1)))
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
     left = F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")

@@ -9,22 +9,49 @@ def _line(pick, words):
     return " ".join(f"w{pick.randrange(10**6)}" for _ in range(words))
 
 
-def test_chunks_restore_the_text():
+def test_chunks_cover_every_run_of_lines():
     pick = random.Random(1)
-    text = "\n".join(_line(pick, pick.randrange(0, 40)) for _ in range(200)).encode()
-    assert b"\n".join(part for _, _, part in line_chunks(text)) == text
+    lines = [_line(pick, pick.choice([0, 1, 5, 9, 15, 40])) for _ in range(60)]
+    chunks = line_chunks("\n".join(lines).encode(), 20)
+    assert all("\n".join(lines[first:last]).encode() == part for first, last, part in chunks)
+    assert len(chunks) <= 2 * len(lines)
+    for start in range(60):
+        for end in range(start + 1, 61):
+            inside = {at for first, last, _ in chunks if start <= first and last <= end for at in range(first, last)}
+            filled = {at for at in range(start, end) if lines[at]}
+            enough = sum(len(lines[at].split()) for at in filled) >= 20
+            assert inside >= filled if enough else not inside
 
 
 def _expected(rows, least=20):
-    seen, result = set(), {}
-    for doc_id, text in sorted(rows):
-        left = []
-        for _, _, part in line_chunks(text.encode()):
-            if len(part.replace(b"\n", b" ").split(b" ")) < least or part not in seen:
-                left.append(part)
-            seen.add(part)
-        result[doc_id] = b"\n".join(left).decode()
-    return result
+    """Search all pairs of places for runs of equal lines and cut the later one."""
+    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(rows)]
+    places = [(number, at) for number, (_, lines) in enumerate(texts) for at in range(len(lines))]
+    cut = set()
+    for late, (b, j) in enumerate(places):
+        for a, i in places[:late]:
+            one, two, run = texts[a][1], texts[b][1], 0
+            while i + run < len(one) and j + run < len(two) and one[i + run] == two[j + run]:
+                run += 1
+            filled = [at for at in range(j, j + run) if two[at].split()]
+            if sum(len(two[at].split()) for at in filled) >= least:
+                cut |= {(b, at) for at in range(filled[0], filled[-1] + 1)}
+    return {doc_id: "\n".join(line for at, line in enumerate(lines) if (number, at) not in cut)
+            for number, (doc_id, lines) in enumerate(texts)}
+
+
+def test_passages_of_short_lines(corpus):
+    pick = random.Random(3)
+    passages = ["\n".join(_line(pick, words) for _ in range(count)) for words, count in [(15, 4), (10, 6), (3, 20), (12, 2)]]
+    passages += [passages[0].replace("\n", "\n\n"), passages[1] + "\n" + passages[2]]
+    rows = []
+    for at in range(60):
+        lines = [_line(pick, pick.randrange(1, pick.choice([8, 60]))) for _ in range(6)]
+        lines.insert(pick.randrange(7), pick.choice(passages))
+        rows.append((at, "\n".join(lines)))
+    left = {r.doc_id: r.text for r in drop_repeated_chunks(corpus(rows).repartition(3)).collect()}
+    assert left == _expected(rows)
+    assert all(sum(passage in text for text in left.values()) <= 1 for passage in passages)
 
 
 def test_passages_stay_once(corpus):
@@ -46,6 +73,13 @@ def test_passages_stay_once(corpus):
     assert sum(short in text for text in left.values()) > 1
 
 
+def test_other_text_under_a_repeated_id(corpus):
+    pick = random.Random(5)
+    shared, other = _line(pick, 30), _line(pick, 30)
+    left = drop_repeated_chunks(corpus([(1, shared), (2, shared), (2, other)])).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == sorted([(1, shared), (2, ""), (2, other)])
+
+
 def test_odd_rows(corpus):
     text = " ".join(f"a{i}" for i in range(30))
     columns = "doc_id long, text string, key string, first int"
