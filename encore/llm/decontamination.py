@@ -170,21 +170,26 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.05) ->
     name a passage and are ignored. Repeated rows of either table give repeated
     results. An empty benchmark or table of documents gives no row.
     """
-    schema = "doc_id long, item_id long, position long, edits int"
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    return _found(docs.select(F.col("doc_id").cast("long"), "text", F.lit(None).cast("string").alias("digest")), benchmark, rate).drop("digest")
+
+
+def _found(docs: DataFrame, benchmark: DataFrame, rate: float) -> DataFrame:
+    """The passages in ``docs``, which has ``doc_id``, ``text`` and a ``digest`` that is handed on."""
+    schema = "doc_id long, digest string, item_id long, position long, edits int"
 
     def finder(items: list[tuple[int, bytes]]):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = PassageIndex(items, rate)
             for batch in batches:
-                doc_ids, rows = batch.column("doc_id").to_pylist(), []
+                names, rows = list(zip(batch.column("doc_id").to_pylist(), batch.column("digest").to_pylist())), []
                 for start, texts in _buffers(utf8(batch.column("text"))):
-                    rows += [(doc_ids[start + number], *found) for number, *found in index.search(texts)]
+                    rows += [(*names[start + number], *found) for number, *found in index.search(texts)]
                 if rows:
                     columns = list(zip(*rows))
+                    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32()]
                     yield pa.RecordBatch.from_arrays(
-                        [*(pa.array(column, pa.int64()) for column in columns[:3]), pa.array(columns[3], pa.int32())],
-                        ["doc_id", "item_id", "position", "edits"],
+                        [pa.array(column, kind) for column, kind in zip(columns, types)],
+                        ["doc_id", "digest", "item_id", "position", "edits"],
                     )
 
         return find
@@ -194,6 +199,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.05) ->
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rate: float = 0.05) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage, all columns kept."""
-    found = find_passages(docs, benchmark, rate).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark passage, all columns kept.
+
+    Documents without ``doc_id`` are told apart by their text.
+    """
+    digest = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
+    found = _found(docs.select(F.col("doc_id").cast("long"), "text", digest.alias("digest")), benchmark, rate)
+    found = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & digest.eqNullSafe(F.col("_digest"))
+    return docs.join(found, same, "left_anti")

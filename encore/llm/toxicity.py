@@ -222,6 +222,12 @@ def fit_toxicity(
     )
 
 
+def _judged(scorer: Scorer, model: ToxicityModel, batch: pa.RecordBatch) -> tuple[np.ndarray, list[float]]:
+    """Score of each text, and the score from which it counts as toxic."""
+    cuts = [model.thresholds.get(lang or "", model.threshold) for lang in batch.column("lang").to_pylist()]
+    return scorer.score(utf8(batch.column("text"))), cuts
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text; the language only selects the threshold.
 
@@ -235,8 +241,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
-                scores = scorer.score(utf8(batch.column("text")))
-                cuts = [model.thresholds.get(lang or "", model.threshold) for lang in batch.column("lang").to_pylist()]
+                scores, cuts = _judged(scorer, model, batch)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(cuts, pa.float64())],
                     ["doc_id", "score", "threshold"],
@@ -247,6 +252,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` without the documents judged toxic, all columns kept."""
-    rejected = score_toxicity(docs, model).filter("toxic").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows judged toxic, all columns kept; each row is judged by itself, with or without an id."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model.net)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 256):
+                batch = whole.slice(start, 256)
+                yield batch.filter(pa.array(np.less(*_judged(scorer, model, batch))))
+
+    return docs.mapInArrow(keep, docs.schema)

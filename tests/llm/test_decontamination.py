@@ -62,5 +62,7 @@ def test_dropping_and_empty_tables(corpus):
     items = corpus([(5, "The quick brown fox")], "item_id int, text string")
     left = drop_contaminated(docs, items)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, None}
+    nameless = corpus([(None, "say: the quick brown fox jumps"), (None, "else"), (None, None)])
+    assert {r.text for r in drop_contaminated(nameless, items).collect()} == {"else", None}
     assert drop_contaminated(docs, items.limit(0)).count() == 3
     assert find_passages(docs.limit(0), items).count() == 0

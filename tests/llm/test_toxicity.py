@@ -33,6 +33,8 @@ def test_held_out_documents(spark):
     kept = drop_toxic(spark.createDataFrame([row[:4] for row in fresh[:100]], COLUMNS), model)
     assert kept.columns == ["doc_id", "text", "lang", "score"]
     assert 70 <= kept.count() <= 80
+    nameless = spark.createDataFrame([(None, *row[1:4]) for row in fresh[:100]], COLUMNS)
+    assert sorted(row.text for row in drop_toxic(nameless, model).collect()) == sorted(row.text for row in kept.collect())
 
 
 def test_without_labels_or_documents(spark):
