@@ -10,6 +10,7 @@ training job reads batches of one length as ranges of ``sequence_id``.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -29,10 +30,14 @@ _END = np.zeros(1, np.uint32)  # id 0 ends every document
 
 
 def load_encoder(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encoding:
-    """The byte-level vocabulary ``name`` in ``folder``, read from its merge ranks."""
+    """The byte-level vocabulary ``name`` in ``folder``, read from its merge ranks and its list of added tokens, if any."""
     with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(name, pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added, listed = {}, os.path.join(folder, f"{name}.json")
+    if os.path.exists(listed):
+        with open(listed, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(name, pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -48,7 +53,7 @@ def _cut(folder: str, longest: int, with_ids: bool):
             for first in range(0, whole.num_rows, 256):
                 batch, rows, ids = whole.slice(first, 256), [], []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    tokens = np.concatenate([encoder.encode_to_numpy(text or "", disallowed_special=()), _END]).astype("<u4")
+                    tokens = np.concatenate([encoder.encode_to_numpy(text or "", allowed_special="all"), _END]).astype("<u4")
                     start = 0
                     for length in binary_lengths(len(tokens), longest):
                         piece = tokens[start : start + length]
@@ -74,7 +79,8 @@ def pack(docs: DataFrame, folder: str | None = None, longest: int = 1024, with_i
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` (always
     0) and ``ids``, which is null unless ``with_ids``.
 
-    A null or empty text is its end token alone. Rows without ``doc_id`` or with
+    An added token of the vocabulary, such as ``<|endoftext|>``, gets its own id
+    where a text spells it. A null or empty text is its end token alone. Rows without ``doc_id`` or with
     a repeated one are packed like any other. An empty table gives no sequence.
     """
     if longest < 1 or longest & (longest - 1):

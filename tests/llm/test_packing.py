@@ -13,12 +13,11 @@ def _rows():
     pick = random.Random(2)
     texts = [" ".join(pick.choice(["the", "straße", "ñandú", "42", "x_y", "don't", "\n", "  ", "日本", "🙂"]) for _ in range(n))
              for n in (1, 3, 50, 700, 5000)]
-    return texts + [None, "", " ", "a" * 3000, "<|endoftext|>", texts[2], "tab\t\nend \n "]
+    return texts + [None, "", " ", "a" * 3000, "<|endoftext|>", "one <|endoftext|>\n<|endoftext|>two <|endoftext", texts[2], "tab\t\nend \n "]
 
 
 def test_pieces_restore_the_tokens(corpus):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = _rows()
     packed = pack(corpus(rows).repartition(3)).collect()
     for doc_id, text in enumerate(rows):
