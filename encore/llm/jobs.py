@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.clusters import centroid_digest, cluster_vectors
 from encore.llm.code_lengths import score_texts
 from encore.llm.decontamination import find_passages
+from encore.llm.hard_negatives import mine_hard_negatives
 from encore.llm.languages import detect_languages, language_dictionaries
 from encore.llm.near_duplicates import near_duplicates
 from encore.llm.packing import pack
 from encore.llm.quality import judge_quality
+from encore.llm.quality_rules import BASE, apply_policy, fails, rule_ledger
 from encore.llm.repeated_lines import drop_repeated_chunks
 from encore.llm.secrets import BASE_RULES, find_secrets
 from encore.llm.toxicity import fit_toxicity, score_toxicity
@@ -89,3 +92,33 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents by their perplexity under a model of those labelled as good."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return judge_quality(_documents(spark, folder), labels.filter("quality = 1"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings around 40 centroids; each vector with its cluster and the tightness of both."""
+    found = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    total = sum(found.inertia.values())
+    # One row for each of the 40 clusters.
+    clusters = spark.createDataFrame(
+        [(n, inertia, total, centroid_digest(found.centroids[n])) for n, inertia in found.inertia.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure all documents, note the quality rules each one fails, and judge them by the newest policy."""
+    return apply_policy(rule_ledger(_documents(spark, folder)), version=2).withColumn("base_failed", fails(BASE))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Mine hard negatives for every fiftieth embedding among all of them.
+
+    Every seventh vector first gets the next label, so that some near neighbours
+    differ in label as they do where labels are noisy.
+    """
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
