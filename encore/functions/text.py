@@ -77,3 +77,19 @@ def any_over_width(cols: Iterable[str | Column], width: int = TEXT_WIDTH_BYTES)
 def clean_catalogue_text(c: str | Column, width: int = TEXT_WIDTH_BYTES) -> Column:
     """The warehouse staging of one text column: blanks to NULL, then cut to width."""
     return truncate_utf8(blank_as_null(empty_as_null(c)), width)
+
+
+def folder_text(c: str | Column) -> Column:
+    """Text as the value of a partition column, whose folders cannot tell empty text from NULL.
+
+    Empty text becomes ``%``, and text that begins with ``%`` gets another one in
+    front. All other values keep their usual folder names.
+    """
+    c = _col(c)
+    return F.when((c == "") | c.startswith("%"), F.concat(F.lit("%"), c)).otherwise(c)
+
+
+def text_of_folder(c: str | Column) -> Column:
+    """The text that :func:`folder_text` was given."""
+    c = _col(c)
+    return F.when(c.startswith("%"), F.substring(c, F.lit(2), F.length(c))).otherwise(c)

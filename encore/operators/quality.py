@@ -19,7 +19,11 @@ class QualityCheckError(RuntimeError):
 
 
 class NotNullViolation(RuntimeError):
-    """A load would put NULL into a required column."""
+    """A load would put NULL into a required column; ``rows`` holds the offending rows where they were kept."""
+
+    def __init__(self, message: str, rows: DataFrame | None = None):
+        super().__init__(message)
+        self.rows = rows
 
 
 def violated_columns(required: Sequence[str]) -> Column:

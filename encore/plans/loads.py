@@ -107,15 +107,14 @@ WAREHOUSE_TABLES = {
 }
 
 
-def run_concurrently(*steps: Callable[[], None]) -> None:
-    """Run independent Spark actions at the same time from a small thread pool.
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time from a small thread pool; what each returned.
 
     Spark schedules the jobs of all threads together, so independent table
     writes share the cluster instead of queueing; the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        for future in [pool.submit(step) for step in steps]:
-            future.result()
+        return [future.result() for future in [pool.submit(step) for step in steps]]
 
 
 def staged_songs(songs: DataFrame) -> DataFrame:
