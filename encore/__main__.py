@@ -1,10 +1,11 @@
 """Command line: list the jobs, or run one over a folder of input tables.
 
     python -m encore list
-    python -m encore run JOB FOLDER [--output PATH] [--show N]
+    python -m encore run JOB FOLDER [--target PATH] [--output PATH] [--show N]
 
 A job's result is written as Parquet to ``--output`` (replacing it), or its
-first rows are printed with ``--show``.
+first rows are printed with ``--show``. ``--target`` is the location of the tables
+that a load job fills; later runs that name it continue there.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from encore.jobs import analytics, audits, catalogue, columns, incremental, loads, star, warehousing
+from encore.jobs import analytics, audits, catalogue, columns, incremental, lasting, loads, star, warehousing
 
-MODULES = [star, columns, audits, analytics, catalogue, loads, warehousing, incremental]
+MODULES = [star, columns, audits, analytics, catalogue, loads, warehousing, lasting, incremental]
 
 
 def jobs() -> dict:
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run")
     run.add_argument("job")
     run.add_argument("folder")
+    run.add_argument("--target")
     run.add_argument("--output")
     run.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
@@ -51,10 +53,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'python -m encore list'")
+    if args.target and "target" not in inspect.signature(table[args.job]).parameters:
+        parser.error(f"{args.job} has no target")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"encore-{args.job}").getOrCreate()
-    result = table[args.job](spark, args.folder)
+    result = table[args.job](spark, args.folder, **({"target": args.target} if args.target else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

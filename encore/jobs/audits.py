@@ -12,8 +12,11 @@ from encore.jobs.star import (
     TIME_HOURLY_SQL, USERS_HOURLY_SQL, USERS_WAREHOUSE_SQL,
 )
 from encore.operators import dedup, quality
+from encore.operators.target import Target
 from encore.plans import hourly, warehouse
+from encore.plans.loads import SONGPLAYS
 from encore.plans.staging import is_play
+from encore.session import new_run_dir
 from encore.sources.tables import LOG_EVENTS, SONG_CATALOGUE, read_logs, read_songs
 
 
@@ -92,9 +95,18 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def not_null_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact rows that would put NULL into a required column, with the columns they violate."""
+    """Load the hourly fact unless rows lack a required column; those rows, with the columns they violate.
+
+    If there are any, nothing is stored.
+    """
     fact = hourly.fact_hourly(read_logs(spark, folder), read_songs(spark, folder))
-    return quality.not_null_violations(fact, hourly.REQUIRED_FACT_COLUMNS)
+    target = Target(spark, new_run_dir(spark, "gate"), {"songplays": SONGPLAYS})
+    try:
+        with target.load() as load:
+            load.write_required("songplays", fact, hourly.REQUIRED_FACT_COLUMNS)
+    except quality.NotNullViolation as refused:
+        return refused.rows
+    return quality.not_null_violations(fact.limit(0), hourly.REQUIRED_FACT_COLUMNS)
 
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM log_events"

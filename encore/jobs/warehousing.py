@@ -15,10 +15,11 @@ from encore.jobs.star import (
     ARTISTS_HOURLY_SQL, FACT_HOURLY_SQL, MATCH_EXACT_SQL, SONGS_HOURLY_SQL, USERS_HOURLY_SQL, USERS_LAKE_SQL,
 )
 from encore.operators.quality import enforce, require_not_null
-from encore.operators.tables import TableSet, read_parquet, write_parquet
+from encore.operators.tables import TableSet
+from encore.operators.target import Target
 from encore.plans import hourly, lake, warehouse
 from encore.plans.loads import (
-    HOURLY_TABLES, LAKE_SONGS, LAKE_TABLES, SONGPLAY_IDENTITY, USERS, HourlyLoad, WarehouseLoad, run_lake_load,
+    HOURLY_TABLES, LAKE_TABLES, SONGPLAY_IDENTITY, USERS, HourlyLoad, WarehouseLoad, run_lake_load,
     staged_songs,
 )
 from encore.plans.loads import erase_users as delete_users
@@ -26,6 +27,7 @@ from encore.plans.audience import cancellations
 from encore.functions.text import any_over_width
 from encore.plans.staging import as_json_inferred, songs_within_width, stage_events
 from encore.sources import landing
+from encore.sources.files import read_lake_sources
 from encore.session import new_run_dir
 from encore.sources.tables import (
     LANDING_LINES, LOG_KEYS, LOG_TEXT_COLUMNS, QUALITY_RULES, STAGING_EVENTS, STAGING_SONGS, read_logs, read_songs,
@@ -72,7 +74,7 @@ def create_star_tables(spark: SparkSession, folder: str) -> DataFrame:
     load.create_tables()
     counts = load.counts()
     widths = spark.createDataFrame(
-        [(name, len(schema.fields)) for name, schema in HOURLY_TABLES.items()], "table_name string, column_count int"
+        [(name, len(load.tables.columns(name))) for name in HOURLY_TABLES], "table_name string, column_count int"
     )
     return widths.join(counts, "table_name").select("table_name", "column_count", "row_count")
 
@@ -164,10 +166,13 @@ def dimension_replace(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse profile
 
-def warehouse_star_load(spark: SparkSession, folder: str) -> DataFrame:
-    """One warehouse run into empty tables: staging by position, fact, dimensions, rejects."""
+def warehouse_star_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One warehouse run: staging by position, fact, dimensions, rejects; what its tables hold then.
+
+    Runs that name the same ``target`` add to the tables there, in any session.
+    """
     logs, songs = _inputs(spark, folder)
-    load = WarehouseLoad(_tables(spark, "warehouse"))
+    load = WarehouseLoad(TableSet(spark, target or new_run_dir(spark, "warehouse")))
     load.run(logs, songs, paths=json_path_list(spark, folder))
     return load.counts()
 
@@ -190,41 +195,44 @@ def _lake_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return as_json_inferred(logs), as_json_inferred(songs)
 
 
-def _lake_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    rows = [(name, read_parquet(spark, paths[name]).count()) for name in LAKE_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+def lake_star_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The lake job: five Parquet tables stored at ``target``, registered as views; counts read back."""
+    logs, songs = _lake_inputs(spark, folder)
+    return run_lake_load(spark, logs, songs, target or new_run_dir(spark, "lake")).row_counts(LAKE_TABLES)
 
 
-def lake_star_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The lake job: five Parquet tables written (replacing), registered as views; counts read back."""
-    logs, songs = _lake_inputs(spark, folder)
-    paths = run_lake_load(spark, logs, songs, new_run_dir(spark, "lake"))
-    return _lake_counts(spark, paths)
+def lake_load_from_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The lake job from JSON files below ``log_data`` and ``song_data`` in ``folder``, types inferred."""
+    logs, songs = read_lake_sources(spark, f"{folder}/log_data", f"{folder}/song_data")
+    return run_lake_load(spark, logs, songs, target or new_run_dir(spark, "lake-files")).row_counts(LAKE_TABLES)
 
 
 def lake_overwrite_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Two lake runs into one location: the second replaces the first, counts unchanged."""
     logs, songs = _lake_inputs(spark, folder)
     output = new_run_dir(spark, "lake-rerun")
-    first = _lake_counts(spark, run_lake_load(spark, logs, songs, output)).withColumnRenamed("row_count", "first_count")
-    second = _lake_counts(spark, run_lake_load(spark, logs, songs, output)).withColumnRenamed("row_count", "second_count")
+    first, second = (
+        run_lake_load(spark, logs, songs, output).row_counts(LAKE_TABLES).withColumnRenamed("row_count", f"{run}_count")
+        for run in ("first", "second")
+    )
     return first.join(second, "table_name").select("table_name", "first_count", "second_count")
 
 
 def write_songs_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """Songs written partitioned by year and artist, read back with the declared schema."""
-    path = new_run_dir(spark, "songs-partitioned") + "/song_table"
-    write_parquet(lake.songs_lake(read_songs(spark, folder)), path, partition_by=["year", "artist_id"], spread_by=["song_id"])
-    return read_parquet(spark, path, LAKE_SONGS).select("song_id", "title", "artist_id", "year", "duration")
+    """Songs stored partitioned by year and artist, and read back with every value unchanged."""
+    target = Target(spark, new_run_dir(spark, "songs-partitioned"))
+    with target.load() as load:
+        load.write("song_table", lake.songs_lake(read_songs(spark, folder)), True, ["year", "artist_id"], ["song_id"])
+    return target.table("song_table")
 
 
 def write_plays_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Plays and time written partitioned by year and month of the play; rows per partition."""
     logs, songs = _lake_inputs(spark, folder)
-    paths = run_lake_load(spark, logs, songs, new_run_dir(spark, "lake-monthly"), plays_by_month=True)
+    stored_at = run_lake_load(spark, logs, songs, new_run_dir(spark, "lake-monthly"), plays_by_month=True)
     parts = []
     for name in ("songplays_table", "time_table"):
-        stored = read_parquet(spark, paths[name])
+        stored = stored_at.table(name)
         parts.append(
             stored.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
             .agg(F.count(F.lit(1)).alias("row_count"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.keys import with_identity
+from encore.session import new_run_dir
 
 
 def _ddl(schema: T.StructType) -> str:
@@ -97,6 +98,9 @@ class TableSet:
         them too; only then is the table switched to the new folder, a catalog change.
         A load that fails while computing, writing or validating leaves the
         table on its previous rows, and no earlier file is deleted.
+
+        Counting the given rows observes the query. A fitted MLlib model that holds
+        the session can no longer be sent to tasks after that.
         """
         conformed = self.conform(table, rows)
         schema = self.table(table).schema
@@ -155,6 +159,13 @@ def check_written(written: DataFrame, schema: T.StructType, rows: int) -> None:
         raise ValueError(f"{stored} rows were written of {rows}")
 
 
+def stored_aside(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a fresh folder and read from there, so that several uses compute them once."""
+    path = new_run_dir(rows.sparkSession, "aside")
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -179,9 +190,3 @@ def write_parquet(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet dataset, with a declared schema when given (partition columns keep their types)."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from encore.session import new_run_dir
 from encore.operators import quality
-from encore.operators.tables import TableSet, read_parquet, write_parquet
+from encore.operators.tables import TableSet, stored_aside
+from encore.operators.target import Target
 from encore.plans import hourly, lake, warehouse
 from encore.functions.clock import start_time
 from encore.functions.ids import user_id
@@ -158,7 +159,7 @@ class HourlyLoad:
         staged_logs = t.table("staging_events")
         staged_cat = t.table("staging_songs")
         plays = staged_logs.filter(is_play()).withColumn("start_time", start_time("ts"))
-        fact = hourly.fact_from_staged(plays, staged_cat)
+        fact = stored_aside(hourly.fact_from_staged(plays, staged_cat))
         good, bad = quality.split_not_null(fact, hourly.REQUIRED_FACT_COLUMNS)
         t.create_if_missing({"songplays_quarantine": T.StructType(SONGPLAYS.fields + [
             T.StructField("violated", T.ArrayType(T.StringType()))])})
@@ -226,7 +227,7 @@ class WarehouseLoad:
         staged_logs = t.table("staging_events")
         staged_cat = t.table("staging_songs")
         # Staging already holds typed, cleaned rows: the builders below re-read it.
-        candidates = warehouse.fact_candidates_from_staged(staged_logs, staged_cat)
+        candidates = stored_aside(warehouse.fact_candidates_from_staged(staged_logs, staged_cat))
         quality.require_not_null(candidates, warehouse.FACT_REQUIRED, "songplay")
         t.insert_by_position("songplay", candidates, warehouse.CANDIDATE_COLUMNS, identity="songplay_id")
         t.append("users", warehouse.users_from_staged(staged_logs))
@@ -242,46 +243,36 @@ class WarehouseLoad:
 
 # ---------------------------------------------------------------- lake profile
 
-LAKE_SONGS = T.StructType([
-    T.StructField("song_id", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("artist_id", T.StringType()),
-    T.StructField("year", T.LongType()),
-    T.StructField("duration", T.DoubleType()),
-])
-
 LAKE_TABLES = ["song_table", "artist_table", "users_table", "time_table", "songplays_table"]
 
 
 def run_lake_load(
     spark: SparkSession, logs: DataFrame, songs: DataFrame, output: str, plays_by_month: bool = False
-) -> dict[str, str]:
-    """Write the five lake tables as Parquet under ``output``, each replacing earlier output.
+) -> Target:
+    """Store the five lake tables at ``output``, together and in place of earlier ones.
 
     Songs are partitioned by year and artist; with ``plays_by_month`` the
     plays and time tables are partitioned by year and month of the play.
-    Every table is registered as a temporary view under its name. Returns
-    the table paths.
+    Every table is registered as a temporary view under its name. A run that
+    fails at any moment leaves the earlier tables as they were.
     """
-    paths = {name: f"{output.rstrip('/')}/{name}" for name in LAKE_TABLES}
+    target = Target(spark, output)
     time_rows = lake.time_lake(logs, ordered=not plays_by_month)
     plays = lake.fact_lake(logs, songs)
-    time_parts = {"partition_by": ["year", "month"], "spread_by": ["start_time"]} if plays_by_month else {}
-    plays_parts = {"partition_by": ["year", "month"], "spread_by": ["songplay_id"]} if plays_by_month else {}
+    months = ["year", "month"] if plays_by_month else []
     if plays_by_month:
         plays = with_play_month(plays)
-    # The five writes are independent: run them side by side.
-    run_concurrently(
-        lambda: write_parquet(
-            lake.songs_lake(songs), paths["song_table"], partition_by=["year", "artist_id"], spread_by=["song_id"]
-        ),
-        lambda: write_parquet(lake.artists_lake(songs), paths["artist_table"]),
-        lambda: write_parquet(lake.users_lake(logs), paths["users_table"]),
-        lambda: write_parquet(time_rows, paths["time_table"], **time_parts),
-        lambda: write_parquet(plays, paths["songplays_table"], **plays_parts),
-    )
-    register_lake_views(spark, paths)
-    return paths
+    with target.load() as load:
+        # The five writes are independent: run them side by side.
+        run_concurrently(
+            lambda: load.write("song_table", lake.songs_lake(songs), True, ["year", "artist_id"], ["song_id"]),
+            lambda: load.write("artist_table", lake.artists_lake(songs), True),
+            lambda: load.write("users_table", lake.users_lake(logs), True),
+            lambda: load.write("time_table", time_rows, True, months, ["start_time"]),
+            lambda: load.write("songplays_table", plays, True, months, ["songplay_id"]),
+        )
+    target.register_views()
+    return target
 
 
 def erase_users(tables: TableSet, users: DataFrame, id_columns: dict[str, str]) -> DataFrame:
@@ -309,9 +300,3 @@ def with_play_month(plays: DataFrame) -> DataFrame:
     """Add year and month of the play, taken from the text start time."""
     t = F.to_timestamp_ntz(F.col("start_time"))
     return plays.withColumn("year", F.year(t)).withColumn("month", F.month(t))
-
-
-def register_lake_views(spark: SparkSession, paths: dict[str, str]) -> None:
-    for name, path in paths.items():
-        schema = LAKE_SONGS if name == "song_table" else None
-        read_parquet(spark, path, schema).createOrReplaceTempView(name)

@@ -9,11 +9,15 @@ Prefix reads take every file at any depth below the prefix.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.sources.tables import LOG_KEYS, STAGING_SONGS
+
 
 def read_json_files(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, recursive: bool = True, multiline: bool = False
+    spark: SparkSession, path: str, schema: T.StructType | None = None, recursive: bool = True, multiline: bool = False,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """JSON files under ``path`` (a folder, prefix or glob), inferred or with ``schema``.
 
@@ -21,11 +25,19 @@ def read_json_files(
     sometimes are; otherwise each line is one object.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("multiLine", str(multiline).lower())
+    reader = reader.option("mode", mode)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
 def read_lake_sources(spark: SparkSession, log_path: str, song_path: str) -> tuple[DataFrame, DataFrame]:
-    """The lake profile's inputs: log and song files read with inferred types."""
-    return read_json_files(spark, log_path), read_json_files(spark, song_path, multiline=True)
+    """The lake profile's inputs: log lines and whole song files, with types inferred from the values.
+
+    Text that is no JSON object is left out. Keys that no object has give NULL columns.
+    """
+    sources = []
+    for path, keys, multiline in ((log_path, LOG_KEYS, False), (song_path, STAGING_SONGS.names, True)):
+        read = read_json_files(spark, path, multiline=multiline, mode="DROPMALFORMED")
+        sources.append(read.select(*(F.col(k) if k in read.columns else F.lit(None).cast("string").alias(k) for k in keys)))
+    return sources[0], sources[1]
