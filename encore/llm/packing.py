@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from encore.session import ensure_checkpoint_dir
 
@@ -40,6 +41,24 @@ def load_encoder(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+class TextEncoder:
+    """Token ids of texts; ``name`` is a byte-level vocabulary in ``folder``.
+
+    The fast encoder gives up on white space that runs on for hundreds of
+    thousands of characters. Such texts go to the slower one, which gives the same ids.
+    """
+
+    def __init__(self, folder: str, name: str = "byte_bpe_50k"):
+        self._fast, self._slow, self._listed = load_encoder(folder, name), None, os.path.join(folder, f"{name}.json")
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self._slow = self._slow or Tokenizer.from_file(self._listed)
+            return np.array(self._slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def binary_lengths(tokens: int, longest: int) -> list[int]:
     """Lengths of the pieces of a document, longest first; all are powers of two."""
     rest = tokens % longest
@@ -48,12 +67,12 @@ def binary_lengths(tokens: int, longest: int) -> list[int]:
 
 def _cut(folder: str, longest: int, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, counts = load_encoder(folder), TaskContext.get().partitionId(), {}
+        encoder, task, counts = TextEncoder(folder), TaskContext.get().partitionId(), {}
         for whole in batches:
             for first in range(0, whole.num_rows, 256):
                 batch, rows, ids = whole.slice(first, 256), [], []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    tokens = np.concatenate([encoder.encode_to_numpy(text or "", allowed_special="all"), _END]).astype("<u4")
+                    tokens = np.concatenate([encoder.encode(text or ""), _END]).astype("<u4")
                     start = 0
                     for length in binary_lengths(len(tokens), longest):
                         piece = tokens[start : start + length]

@@ -31,6 +31,15 @@ def test_pieces_restore_the_tokens(corpus):
     assert by_number == sorted(by_number)
 
 
+@pytest.mark.parametrize("gap", [" ", "\t", "\n"])
+def test_endless_white_space(corpus, gap):
+    text = "one" + gap * 2_000_000 + "two"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids + [0]
+    pieces = pack(corpus([text, "short"])).filter("doc_id = 0").orderBy("start").collect()
+    assert [i for p in pieces for i in p.ids] == expected
+
+
 def test_lengths_are_distinct_powers_of_two():
     assert binary_lengths(2048 + 5, 1024) == [1024, 1024, 4, 1]
     assert binary_lengths(7, 4) == [4, 2, 1]
