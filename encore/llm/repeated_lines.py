@@ -64,13 +64,14 @@ def _keyed(least: int):
 
 
 def drop_repeated_chunks(docs: DataFrame, least: int = 20) -> DataFrame:
-    """``docs`` with every passage of ``least`` words or more left in one place only.
+    """``docs`` with passages of ``least`` words or more left in one place only.
 
-    A passage is a run of whole lines that occurs in more than one place. The
-    place that stays is the one with the smallest ``doc_id``, then the earliest
-    line. Blank lines around a passage stay. All rows and columns are returned;
-    only ``text`` changes, and may become empty. Repeats inside one document
-    count too.
+    A passage is a run of whole lines that occurs in more than one place. Its
+    chunks, the shortest runs with enough words, each stay in the place with the smallest
+    ``doc_id``, then the earliest line. A line of a chunk that stays is never
+    removed for another one, so every chunk still stands whole somewhere. Blank
+    lines around a passage stay. All rows and columns are returned; only ``text``
+    changes, and may become empty. Repeats inside one document count too.
 
     Null texts stay null. Rows without ``doc_id`` are left as they are. Rows that
     repeat a ``doc_id`` are treated alike where their lines are equal. An empty
@@ -79,25 +80,29 @@ def drop_repeated_chunks(docs: DataFrame, least: int = 20) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     chunks = texts.mapInArrow(_keyed(least), "doc_id long, first int, last int, key binary").checkpoint()
-    stays = (
+    firsts = (
         chunks.groupBy("key").agg(F.min(F.struct("doc_id", "first")).alias("stay"), F.count(F.lit(1)).alias("_n"))
         .filter("_n > 1").select("key", F.col("stay.doc_id").alias("_doc"), F.col("stay.first").alias("_first"))
     )
+    stays = (F.col("doc_id") == F.col("_doc")) & (F.col("first") == F.col("_first"))
     repeats = (
-        chunks.join(stays, "key")
-        .filter((F.col("doc_id") != F.col("_doc")) | (F.col("first") != F.col("_first")))
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first", "last", "key")).alias("_repeats"))
+        chunks.join(firsts, "key").groupBy(F.col("doc_id").alias("_id"))
+        .agg(F.collect_set(F.struct("first", "last", "key", stays.alias("stays"))).alias("_repeats"))
+        .filter(F.exists("_repeats", lambda r: ~r["stays"]))
     )
-    lines = F.split("text", "\n")
+    found, lines = repeats["_repeats"], F.split(docs["text"], "\n")
 
     def key(first: Column, last: Column) -> Column:
         return F.substring(F.unhex(F.sha2(F.array_join(F.slice(lines, first + 1, last - first), "\n"), 256)), 1, _KEY)
 
+    def numbers(chosen: Column) -> Column:
+        return F.flatten(F.transform(chosen, lambda r: F.sequence(r["first"], r["last"] - 1)))
+
     # Rows that repeat a doc_id may hold other lines at the same place.
-    equal = F.filter("_repeats", lambda r: key(r["first"], r["last"]) == r["key"])
-    cut = F.flatten(F.transform(equal, lambda r: F.sequence(r["first"], r["last"] - 1)))
+    gone = numbers(F.filter(found, lambda r: ~r["stays"] & (key(r["first"], r["last"]) == r["key"])))
+    cut = F.array_except(gone, numbers(F.filter(found, lambda r: r["stays"])))
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
     left = F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")
+    text = F.when(found.isNull(), docs["text"]).otherwise(left).alias("text")
     joined = docs.join(repeats, docs["doc_id"] == repeats["_id"], "left")
-    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(left).alias("text")
     return joined.select(*(text if name == "text" else docs[name] for name in docs.columns))

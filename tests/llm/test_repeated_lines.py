@@ -23,21 +23,37 @@ def test_chunks_cover_every_run_of_lines():
             assert inside >= filled if enough else not inside
 
 
+def _runs(lines, least=20):
+    """Every shortest run of lines with enough words, by trying all of them."""
+    words = [len(line.split()) for line in lines]
+    for start in range(len(lines)):
+        for end in range(start + 1, len(lines) + 1):
+            total = sum(words[start:end])
+            if words[start] and words[end - 1] and total >= least and (total - words[start] < least or total - words[end - 1] < least):
+                yield start, end, "\n".join(lines[start:end])
+
+
 def _expected(rows, least=20):
-    """Search all pairs of places for runs of equal lines and cut the later one."""
-    texts = [(doc_id, text.split("\n")) for doc_id, text in sorted(rows)]
-    places = [(number, at) for number, (_, lines) in enumerate(texts) for at in range(len(lines))]
-    cut = set()
-    for late, (b, j) in enumerate(places):
-        for a, i in places[:late]:
-            one, two, run = texts[a][1], texts[b][1], 0
-            while i + run < len(one) and j + run < len(two) and one[i + run] == two[j + run]:
-                run += 1
-            filled = [at for at in range(j, j + run) if two[at].split()]
-            if sum(len(two[at].split()) for at in filled) >= least:
-                cut |= {(b, at) for at in range(filled[0], filled[-1] + 1)}
-    return {doc_id: "\n".join(line for at, line in enumerate(lines) if (number, at) not in cut)
-            for number, (doc_id, lines) in enumerate(texts)}
+    """Each run stays where it occurs first; other places lose it, but for lines of a run that stays there."""
+    texts = {doc_id: text.split("\n") for doc_id, text in sorted(rows)}
+    places = {}
+    for doc_id, lines in texts.items():
+        for start, end, run in _runs(lines, least):
+            places.setdefault(run, []).append((doc_id, start, end))
+    cut, kept = set(), set()
+    for found in places.values():
+        for n, (doc_id, start, end) in enumerate(sorted(found) if len(found) > 1 else []):
+            (cut if n else kept).update((doc_id, at) for at in range(start, end))
+    left = {doc_id: "\n".join(line for at, line in enumerate(lines) if (doc_id, at) not in cut - kept) for doc_id, lines in texts.items()}
+    assert all(any(run in text for text in left.values()) for run, found in places.items() if len(found) > 1)
+    return left
+
+
+def test_a_passage_is_not_torn_apart(corpus):
+    pick = random.Random(9)
+    a, b, c = (_line(pick, 10) for _ in range(3))
+    left = drop_repeated_chunks(corpus([f"{a}\n{b}", f"{a}\n{b}\n{c}", f"{b}\n{c}"]))
+    assert [r.text for r in left.orderBy("doc_id").collect()] == [f"{a}\n{b}", f"{b}\n{c}", ""]
 
 
 def test_passages_of_short_lines(corpus):
@@ -82,7 +98,7 @@ def test_other_text_under_a_repeated_id(corpus):
 
 def test_odd_rows(corpus):
     text = " ".join(f"a{i}" for i in range(30))
-    columns = "doc_id long, text string, key string, first int"
+    columns = "doc_id long, text string, _repeats string, first int"
     docs = corpus([(1, text, "k", 1), (1, text, "k", 2), (2, text, None, 3), (None, text, "k", 4), (3, None, "k", 5)], columns)
     left = drop_repeated_chunks(docs)
     assert left.columns == docs.columns
