@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from encore.llm.words import utf8
 
 _Q = 12
+_LEAST = 12  # bytes of the shortest item that names a passage
+_HITS = 1 << 20  # shared q-grams counted at once
 _BLOCK = 4 << 20  # bytes of benchmark text held against the documents at once
 _BUFFER = 1 << 20  # bytes of documents searched at once
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r" + bytes(range(65, 91)), b" " * 5 + bytes(range(97, 123)))
@@ -33,14 +35,29 @@ def _plain(text: bytes) -> bytes:
     return text.translate(_SPACES)
 
 
-def _grams(text: np.ndarray) -> np.ndarray:
-    """A 64-bit code of the ``_Q`` bytes from each position on."""
-    if len(text) < _Q:
+def _grams(text: np.ndarray, q: int) -> np.ndarray:
+    """A 64-bit code of the ``q`` bytes from each position on."""
+    if len(text) < q:
         return np.zeros(0, np.uint64)
-    two = text[:-1].astype(np.uint64) << np.uint64(8) | text[1:]
-    four = two[:-2] << np.uint64(16) | two[2:]
-    eight = four[:-4] << np.uint64(32) | four[4:]
-    return eight[:-4] * np.uint64(0x9E3779B97F4A7C15) ^ four[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    count, codes, done = len(text) + 1 - q, np.zeros(len(text) + 1 - q, np.uint64), 0
+    whole, width = text.astype(np.uint64), 1  # the codes of ``width`` bytes, which doubles
+    while done < q:
+        if q & width:
+            codes = (codes ^ whole[done : done + count]) * np.uint64(0x9E3779B97F4A7C15)
+            codes ^= codes >> np.uint64(29)
+            done += width
+        if done < q:
+            whole = whole[:-width] * np.uint64(0xC2B2AE3D27D4EB4F) + whole[width:]
+            width *= 2
+    return codes
+
+
+def gram_length(rate: float) -> int:
+    """The longest q-gram that any text with the allowed edits still shares with its item, 12 at most.
+
+    Edits in ``rate`` of the length leave a whole stretch of more than half of 1 / rate bytes.
+    """
+    return _Q if rate <= 0 else max(1, min(_Q, int(1 / (2 * rate))))
 
 
 def aligned_edits(item: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> int:
@@ -74,8 +91,9 @@ class PassageIndex:
         self.texts = [np.frombuffer(_plain(text), np.uint8) for _, text in items]
         lengths = np.array([len(text) for text in self.texts])
         self.edits = (lengths * rate).astype(np.int64)
-        self.least = np.maximum(lengths + 1 - _Q - self.edits * _Q, 1)
-        codes = [_grams(text) for text in self.texts]
+        self.q = gram_length(rate)
+        self.least = lengths + 1 - self.q - self.edits * self.q  # 1 or more, by the choice of q
+        codes = [_grams(text, self.q) for text in self.texts]
         codes, owners, places = (
             np.concatenate(codes), np.repeat(np.arange(len(codes)), [len(c) for c in codes]),
             np.concatenate([np.arange(len(c)) for c in codes]),
@@ -86,38 +104,47 @@ class PassageIndex:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.codes >> np.uint64(42)] = True
 
-    def _hits(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Item and diagonal of every q-gram that the text shares with an item."""
-        codes = _grams(text)
+    def _hits(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Item and diagonal of every q-gram that the text shares with an item, in parts of bounded size.
+
+        A q-gram such as a run of blanks may stand at many places of both.
+        """
+        codes = _grams(text, self.q)
         at = np.flatnonzero(self.maybe[codes >> np.uint64(42)])
         found = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
         same = self.codes[found] == codes[at]
         at, found = at[same], found[same]
-        times = self.count[found]
-        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        postings = np.repeat(self.first[found], times) + step
-        return self.owners[postings], np.repeat(at, times) - self.places[postings]
+        total = np.cumsum(self.count[found])
+        parts = np.searchsorted(total, np.arange(_HITS, total[-1], _HITS)) if len(total) else []
+        for places, grams in zip(np.split(at, parts), np.split(found, parts)):
+            times = self.count[grams]
+            step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            postings = np.repeat(self.first[grams], times) + step
+            yield self.owners[postings], np.repeat(places, times) - self.places[postings]
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """Number of the text, item id, first byte and edits of each passage found."""
         starts = np.cumsum([0] + [len(text) + 1 for text in texts])
         whole = np.frombuffer(_plain(b"\0".join(texts)), np.uint8)
-        owners, diagonals = self._hits(whole)
-        if not len(owners):
+        # Bands are numbered from the first one that an item can reach.
+        shift = -max(map(len, self.texts), default=0) - 2
+        span = len(whole) - shift + 2
+        parts = []
+        for owners, diagonals in self._hits(whole):
+            keys = owners * span + diagonals // (self.edits[owners] + 1) - shift
+            parts.append(np.unique(np.concatenate([keys, keys - 1]), return_counts=True))
+        if not parts:
             return
-        widths = self.edits[owners] + 1
-        bands = diagonals // widths
-        shift = bands.min() - 1
-        span = int(bands.max() - shift + 1)
-        keys, counts = np.unique(
-            np.concatenate([owners * span + bands - shift, owners * span + bands - shift - 1]), return_counts=True
-        )
+        keys, owners = np.unique(np.concatenate([found for found, _ in parts]), return_inverse=True)
+        counts = np.bincount(owners, np.concatenate([times for _, times in parts]), len(keys))
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for key in keys[counts >= self.least[keys // span]]:
-            item, band = int(key // span), int(key % span + shift)
+        # Neighbouring bands that reach the bound are aligned together.
+        keys = keys[counts >= self.least[keys // span]]
+        for run in np.split(keys, np.flatnonzero(np.diff(keys) != 1) + 1) if len(keys) else []:
+            item, band = int(run[0] // span), int(run[0] % span + shift)
             text, most = self.texts[item], int(self.edits[item])
             low = band * (most + 1)
-            high = low + 2 * most + 1
+            high = low + (len(run) + 1) * (most + 1) - 1
             # The region may touch two texts; each is searched by itself.
             first = max(int(np.searchsorted(starts, low, "right")) - 1, 0)
             last = int(np.searchsorted(starts, high + len(text), "right")) - 1
@@ -139,7 +166,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         text = (row.text or "").encode()
-        if len(text) >= _Q:
+        if len(text) >= _LEAST:
             block.append((row.item_id, text))
             size += len(text)
         if size >= _BLOCK:
@@ -203,8 +230,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rate: float = 0.05)
 
     Documents without ``doc_id`` are told apart by their text.
     """
-    digest = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
+    digest = F.when(docs["doc_id"].isNull(), F.sha2(docs["text"], 256))
     found = _found(docs.select(F.col("doc_id").cast("long"), "text", digest.alias("digest")), benchmark, rate)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & digest.eqNullSafe(F.col("_digest"))
+    found = found.select("doc_id", "digest").distinct().toDF("_id", "_digest")
+    same = docs["doc_id"].eqNullSafe(found["_id"]) & digest.eqNullSafe(found["_digest"])
     return docs.join(found, same, "left_anti")

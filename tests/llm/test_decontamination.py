@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from encore.llm.decontamination import aligned_edits, drop_contaminated, find_passages
+from encore.llm.decontamination import PassageIndex, aligned_edits, drop_contaminated, find_passages
 
 
 def _distance(item, text):
@@ -57,8 +57,32 @@ def test_passages_equal_exhaustive_alignment(corpus):
     assert expected and found == expected
 
 
+def test_short_items_with_an_edit(corpus):
+    pick = random.Random(8)
+    letters = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    items = [(n, letters(n)) for n in range(12, 41)]
+    rows = []
+    for at in range(300):
+        item = list(pick.choice(items)[1])
+        for _ in range(pick.randrange(3)):
+            item[pick.randrange(len(item))] = pick.choice(["", "x", "yz"])
+        rows.append((at, letters(pick.randrange(30)) + "".join(item) + letters(pick.randrange(30))))
+    found = {(r.doc_id, r.item_id) for r in find_passages(corpus(rows), corpus(items, "item_id int, text string")).collect()}
+    expected = {(a, b) for a, text in rows for b, item in items if _distance(item.encode(), text.encode()) <= len(item) // 20}
+    assert expected and found == expected
+
+
+def test_many_blanks_are_counted_in_parts():
+    item = b"x = 1" + b" " * 300 + b"y = 2"
+    index = PassageIndex([(7, item), (8, b"another item that has no blanks in a row")], 0.05)
+    text = b" " * 20_000 + item + b" " * 1000
+    parts = [len(owners) for owners, _ in index._hits(np.frombuffer(text, np.uint8))]
+    assert len(parts) > 4 and max(parts) < 1.1 * (1 << 20)
+    assert {found[1] for found in index.search([text])} == {7}
+
+
 def test_dropping_and_empty_tables(corpus):
-    docs = corpus([(1, "say: the quick brown fox jumps", "a"), (2, "else", "b"), (None, None, None)], "doc_id long, text string, item_id string")
+    docs = corpus([(1, "say: the quick brown fox jumps", "a"), (2, "else", "b"), (None, None, None)], "doc_id long, text string, _id string")
     items = corpus([(5, "The quick brown fox")], "item_id int, text string")
     left = drop_contaminated(docs, items)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, None}
