@@ -7,37 +7,27 @@ plain text of that language. The dictionary that saves most names the language.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BLOCK = 4096  # letters compressed at once, so that the dictionary counts all through a long text
-_PLACES = 5  # places of a long text from which a dictionary learns
 
 
-def language_dictionaries(docs: DataFrame, documents: int = 100, excerpt: int = 1500) -> dict[str, bytes]:
-    """Sample text of each value of ``lang``, from at most ``documents`` texts chosen by a hash of their id.
+def language_dictionaries(docs: DataFrame, documents: int = 100, longest: int = 8000) -> dict[str, bytes]:
+    """Whole texts of each value of ``lang``: at most ``documents``, chosen by a hash of their id.
 
-    Each text gives at most ``excerpt`` letters, which bounds what the driver
-    gathers. Those of a longer text come from places spread over all of it, so
-    that a common opening does not stand for the language. Null texts and languages teach nothing.
+    Only texts of at most ``longest`` characters are chosen from, which bounds what
+    the driver gathers. Null texts and languages teach nothing. One pass finds the
+    texts of all languages, and each task hands on no more than are asked for.
     """
-    docs = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
-    langs = [row.lang for row in docs.select("lang").distinct().toLocalIterator()]
-    size, length = (excerpt + 1) // _PLACES - 1, F.length("text")
-    starts = [(F.floor((length - size) * at / (_PLACES - 1)) + 1).cast("int") for at in range(_PLACES)]
-    spread = F.concat_ws("\n", *(F.substring("text", start, F.lit(size)) for start in starts))
-    sample = F.when(length <= excerpt, F.col("text")).otherwise(spread).alias("text")
-    chosen = [
-        docs.filter(F.col("lang") == lang).select("lang", sample, F.xxhash64("doc_id").alias("_at"))
-        .orderBy("_at", "text").limit(documents)
-        for lang in sorted(langs)
-    ]
+    known = docs.filter("text IS NOT NULL AND lang IS NOT NULL").filter(F.length("text") <= longest)
+    order = Window.partitionBy("lang").orderBy("_at", "text")
+    chosen = known.select("lang", "text", F.xxhash64("doc_id").alias("_at")).withColumn("_n", F.row_number().over(order))
     samples: dict[str, list[str]] = {}
-    for row in reduce(DataFrame.unionByName, chosen).toLocalIterator() if chosen else []:
+    for row in chosen.filter(F.col("_n") <= documents).select("lang", "text").toLocalIterator():
         samples.setdefault(row.lang, []).append(row.text.lower())
     return {lang: "\n".join(sorted(texts)).encode() for lang, texts in samples.items()}
 

@@ -32,7 +32,7 @@ def test_common_opening(spark):
     opening = " ".join(f"notice{pick.randrange(10**6)}" for _ in range(150))
     rows = [(at, f"{opening} {_text(pick, lang, 600)}", lang) for at in range(60) for lang in SYLLABLES]
     learned = language_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert all(len(content.decode()) <= 60 * 1501 for content in learned.values())
+    assert all(len(content.decode()) <= 100 * 8001 for content in learned.values())
     fresh = [(at, _text(pick, lang, 50), lang) for at in range(20) for lang in SYLLABLES]
     found = detect_languages(spark.createDataFrame(fresh, "doc_id long, text string, lang string"), learned).collect()
     assert sum(r.lang_pred == row[2] for r, row in zip(found, fresh)) >= 0.97 * len(fresh)
