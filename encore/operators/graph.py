@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from encore.session import ensure_checkpoint_dir
 
 
+_PARTS = 32  # tasks that share the nodes of one label
+
+
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Edges linking every member of a group to the group's smallest member.
 
@@ -46,10 +49,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Propagate: every node takes the smallest label among itself and its neighbours.
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
         merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # Shortcut: jump to the label of the label.
-        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = merged.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        # Shortcut: jump to the label of the label. Each label is looked up once, and the nodes of a
+        # large component, which share theirs, take the answer in several parts.
+        asked = merged.select("label").distinct()
+        moves = merged.select(F.col("node").alias("label"), F.col("label").alias("_grand")).filter("_grand < label")
+        moves = moves.join(asked, "label").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+        dealt = merged.withColumn("_part", F.pmod(F.hash("node"), F.lit(_PARTS)))
+        jumped = dealt.join(moves, ["label", "_part"], "left").select(
+            "node", F.coalesce("_grand", "label").alias("label")
         ).checkpoint(eager=True)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
             F.col("label") != F.col("_old")
