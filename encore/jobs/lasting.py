@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.jobs.loads import RUN_DAY_TEMPLATE, json_path_list
-from encore.jobs.star import ARTISTS_HOURLY_SQL, FACT_HOURLY_SQL, SONGS_HOURLY_SQL, USERS_HOURLY_SQL
-from encore.plans import sql_loads
-from encore.plans.loads import staged_songs
+from encore.jobs.star import (
+    ARTISTS_HOURLY_SQL, FACT_HOURLY_SQL, FACT_WAREHOUSE_CANDIDATES_SQL, SONGS_HOURLY_SQL, USERS_HOURLY_SQL,
+)
+from encore.operators.target import Target
+from encore.plans import arrivals, backfill, sql_loads, warehouse
+from encore.plans.loads import SONGPLAY_IDENTITY, staged_songs
 from encore.plans.staging import songs_within_width, stage_events
 from encore.session import new_run_dir
 from encore.sources import landing
@@ -48,6 +51,18 @@ def sql_text_loads(spark: SparkSession, folder: str, target: str | None = None)
     return spark.createDataFrame(report, "run int, position int, table_name string, status string, row_count long")
 
 
+def growing_log_profile(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Profile every log column after each day's files: rows, NULLs and estimated distinct values so far."""
+    return arrivals.profile_arrivals(read_logs(spark, folder), Target(spark, target or new_run_dir(spark, "profile")))
+
+
+def parallel_day_loads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Backfill the warehouse plays fact with several days loading at the same time; the stored fact."""
+    stored = Target(spark, target or new_run_dir(spark, "backfill"), {"songplay": SONGPLAY_IDENTITY})
+    backfill.backfill_days(stored, warehouse.fact_candidates(read_logs(spark, folder), read_songs(spark, folder)))
+    return stored.table("songplay")
+
+
 _STAR_COUNTS = f"""
 SELECT 1 AS position, 'songplays' AS table_name, count(*) AS n FROM ({FACT_HOURLY_SQL})
   WHERE songplay_id IS NOT NULL AND start_time IS NOT NULL AND user_id IS NOT NULL
@@ -65,3 +80,8 @@ SELECT CAST(run AS INTEGER) AS run, CAST(position AS INTEGER) AS position, table
        CASE WHEN table_name IN ('songplays', 'time') THEN n * run ELSE n END AS row_count
 FROM ({_STAR_COUNTS}), (VALUES (1), (2)) r(run)
 """
+
+# The stored fact without its generated key.
+PARALLEL_DAY_LOADS_SQL = f"""
+SELECT * FROM ({FACT_WAREHOUSE_CANDIDATES_SQL}) WHERE user_id IS NOT NULL AND song_id IS NOT NULL AND artist_id IS NOT NULL
+"""

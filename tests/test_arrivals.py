@@ -1,0 +1,38 @@
+"""Figures kept up to date from new files alone, and days that load at the same time."""
+
+from compare import assert_same_bag, duck
+from encore.jobs import lasting, star
+from encore.operators.target import Target
+from encore.plans.arrivals import profile_arrivals
+from encore.sources.tables import read_logs
+from pyspark.sql import functions as F
+
+
+def test_profile_after_every_arrival(spark, odd, tmp_path):
+    logs, target = read_logs(spark, odd), Target(spark, str(tmp_path))
+    # The later files arrive after the earlier ones were profiled, and the last run finds nothing new.
+    early = logs.filter("log_file < 'log_data/2018/12'")
+    profile_arrivals(early, target)
+    broken = F.when(F.col("log_file") < "log_data/2018/12", F.raise_error(F.lit("read again"))).otherwise(F.col("page"))
+    found = {}
+    for _ in range(2):
+        found = {(str(r.file_date), r.column_name): r for r in profile_arrivals(logs.withColumn("page", broken), target).collect()}
+    con = duck(odd)
+    for column in ("userId", "length", "location", "page", "ts", "sessionId"):
+        exact = con.execute(f"""
+            WITH d AS (SELECT *, regexp_extract(log_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})-events', 1) AS day FROM log_events)
+            SELECT a.day, count(*), count(*) - count({column}), count(DISTINCT {column})
+            FROM (SELECT DISTINCT day FROM d) a JOIN d ON d.day <= a.day GROUP BY a.day""").fetchall()
+        assert len(exact) * 18 == len(found)
+        for day, rows, nulls, distinct in exact:
+            row = found[day, column]
+            assert (row.row_count, row.null_count) == (rows, nulls)
+            assert abs(row.distinct_values - distinct) <= 0.05 * distinct
+
+
+def test_days_loading_at_the_same_time(spark, odd, tmp_path):
+    for _ in range(2):  # the second run finds every day loaded
+        fact = lasting.parallel_day_loads(spark, odd, str(tmp_path))
+        assert_same_bag(fact.drop("songplay_id"), duck(odd), lasting.PARALLEL_DAY_LOADS_SQL)
+        keys = [r[0] for r in fact.select("songplay_id").collect()]
+        assert len(set(keys)) == len(keys) and min(keys) >= 0
