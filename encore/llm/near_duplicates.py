@@ -30,7 +30,7 @@ from encore.operators.graph import connected_components
 from encore.session import ensure_checkpoint_dir
 
 _UNIVERSE = 1 << 20
-_CROWD = 50  # buckets of more classes are compared in blocks, smaller ones in pairs
+_CROWD = 25  # buckets of more classes are compared in blocks, smaller ones in pairs
 _BLOCK = 1000
 _COLUMNS = 8192  # shingles in one matrix product, which bounds its memory
 _SLICE = 4096  # shingles ranked at once, which bounds the memory of a very long document
