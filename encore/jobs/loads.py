@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.sources import landing
-from encore.sources.tables import JSON_PATHS, LANDING_LINES, LOAD_RUNS, read_table
+from encore.sources.tables import JSON_PATHS, LANDING_LINES, LOAD_RUNS, STAGING_SONGS, read_table
 
 # The month scanned by the prefix-scan job.
 NOVEMBER_LOGS = "landing/log_data/2018/11/"
@@ -77,6 +77,11 @@ def stage_songs_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return loaded
 
 
+def landed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key and value type in the landed JSON, against the keys that loads expect."""
+    return landing.schema_drift(_landing(spark, folder), json_path_list(spark, folder))
+
+
 SCAN_LOG_PREFIX_SQL = f"""
 SELECT file_name, line_no, line FROM landing_lines WHERE starts_with(file_name, '{NOVEMBER_LOGS}')
 """
@@ -87,3 +92,27 @@ SELECT r.run_id, l.file_name, l.line_no, l.line
 FROM landing_lines l, r
 WHERE starts_with(l.file_name, 'landing/log_data/' || strftime(r.logical_start, '%Y/%m/%Y-%m-%d') || '-events')
 """
+
+LANDED_SCHEMA_DRIFT_SQL = f"""
+WITH texts AS (
+  SELECT 'log' AS source, file_name, line FROM landing_lines WHERE starts_with(file_name, '{landing.LOG_PREFIX}')
+  UNION ALL
+  SELECT 'song', file_name, string_agg(line, chr(10) ORDER BY line_no)
+  FROM landing_lines WHERE starts_with(file_name, '{landing.SONG_PREFIX}') GROUP BY file_name
+), objects AS (
+  SELECT source, file_name, CAST(line AS JSON) AS o
+  FROM texts WHERE json_valid(line) AND CASE WHEN json_valid(line) THEN json_type(line) END = 'OBJECT'
+), wanted AS (
+  SELECT 'log' AS source, regexp_extract(path, '\\[''(.*)''\\]', 1) AS key FROM json_paths
+  UNION ALL SELECT 'song', unnest([{", ".join(f"'{name}'" for name in STAGING_SONGS.names)}])
+), found AS (
+  SELECT source, file_name, key, json_type(o, '$."' || key || '"') AS t
+  FROM (SELECT *, unnest(json_keys(o)) AS key FROM objects)
+  UNION ALL
+  SELECT source, file_name, key, 'missing' FROM objects JOIN wanted USING (source) WHERE NOT list_contains(json_keys(o), key)
+)
+SELECT source, key,
+       CASE WHEN t IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN 'number' WHEN t = 'VARCHAR' THEN 'string' ELSE lower(t) END AS json_type,
+       (source, key) IN (SELECT (source, key) FROM wanted) AS expected, count(*) AS objects, min(file_name) AS first_file
+FROM found GROUP BY ALL
+"""
