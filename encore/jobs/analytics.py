@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.jobs._sql import START_TIME, USER_ID
+from encore.operators.target import Target
 from encore.plans import audience, delivery, listening, models, sessions
+from encore.session import new_run_dir
 from encore.sources.tables import read_logs, read_songs
 
 
@@ -54,11 +56,11 @@ def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
     return audience.level_history(read_logs(spark, folder))
 
 
-def users_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge every day's playing users into an initially empty users table keyed by id."""
-    updates = audience.daily_user_updates(read_logs(spark, folder))
-    empty = updates.select(*audience.USER_COLUMNS).limit(0)
-    return audience.merge_users(empty, updates)
+def users_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge every day's playing users into the users table stored at ``target``, keyed by id."""
+    stored = Target(spark, target or new_run_dir(spark, "users"), {"users": audience.USERS_BY_ID})
+    audience.upsert_users(stored, read_logs(spark, folder))
+    return stored.table("users")
 
 
 def free_to_paid_conversions(spark: SparkSession, folder: str) -> DataFrame:

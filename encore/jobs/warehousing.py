@@ -252,7 +252,7 @@ def erase_users(spark: SparkSession, folder: str, users: DataFrame | None = None
         "songplays_table": lake.fact_lake(lake_logs, lake_songs),
     }.items():
         tables.create_if_missing({name: rows.schema})
-        tables.append(name, rows)
+        tables.replace(name, rows)
     return delete_users(
         tables, cancellations(logs) if users is None else users,
         {"log_table": "userId", "users_table": "user_id", "songplays_table": "user_id"},

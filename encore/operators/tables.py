@@ -40,6 +40,9 @@ class TableSet:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"encore_{uuid.uuid4().hex[:12]}"
+        # By table: the folders that replaces have written, and the one in use.
+        self._versions: dict[str, list[str]] = {}
+        self._current: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     def name(self, table: str) -> str:
@@ -69,6 +72,7 @@ class TableSet:
         """
         for table, schema in specs.items():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self._current.pop(table, None)
             self._create(table, schema, f"{self.root}/{table}-{uuid.uuid4().hex[:8]}")
 
     def table(self, table: str) -> DataFrame:
@@ -105,6 +109,7 @@ class TableSet:
         conformed = self.conform(table, rows)
         schema = self.table(table).schema
         version = f"{self.root}/{table}-{uuid.uuid4().hex[:12]}"
+        self._versions.setdefault(table, []).append(version)
         given = Observation()
         conformed.observe(given, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
         check_written(self.spark.read.parquet(version), schema, given.get.get("rows", 0))
@@ -112,8 +117,21 @@ class TableSet:
         if validate is not None:
             validate(written)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{version}'")
+        self._current[table] = version
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
+    def empty_replaced(self, table: str) -> None:
+        """Remove the rows of a table's replaced versions from storage.
+
+        That reaches the versions that :meth:`replace` of this object wrote, and those of
+        replaces that failed. Folders that another run filled are left alone. Queries that
+        still read a replaced version fail.
+        """
+        replaced = [version for version in self._versions.get(table, []) if version != self._current.get(table)]
+        for version in replaced:
+            self.spark.createDataFrame([], self.table(table).schema).write.mode("overwrite").parquet(version)
+            self._versions[table].remove(version)
+
     def insert_by_position(
         self, table: str, rows: DataFrame, columns: Sequence[str], identity: str | None = None, seed: int = 0
     ) -> None:

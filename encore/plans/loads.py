@@ -281,6 +281,8 @@ def erase_users(tables: TableSet, users: DataFrame, id_columns: dict[str, str])
     ``id_columns`` names each table's user id column. An id text counts as the
     integer it gives once trimmed; rows without such an id stay. Each table is
     replaced as a whole, so a run that fails leaves readable tables behind.
+    After that, the versions that ``tables`` replaced are emptied on storage. Folders that
+    another run filled still hold the erased rows, until whoever owns them deletes them.
     """
     report = []
     for table, column in id_columns.items():
@@ -289,6 +291,7 @@ def erase_users(tables: TableSet, users: DataFrame, id_columns: dict[str, str])
         keyed = stored.withColumn("_erase_id", user_id(F.col(column).cast("string")))
         erased = users.select(F.col("user_id").alias("_erase_id")).distinct()
         tables.replace(table, keyed.join(erased, "_erase_id", "left_anti").select(*stored.columns))
+        tables.empty_replaced(table)
         after = tables.table(table).count()
         report.append((table, before, before - after, after))
     return tables.spark.createDataFrame(

@@ -6,7 +6,9 @@ from collections import defaultdict
 from compare import duck
 from encore.jobs import analytics
 from encore.operators import dedup, graph, keys, ranking, sequences
+from encore.operators.target import Target
 from encore.plans import audience, sessions
+from encore.session import new_run_dir
 
 
 def _random_events(seed=3, users=6, n=900):
@@ -219,6 +221,16 @@ def test_user_merge_is_order_free_and_idempotent(spark, sf0001):
     assert sorted(map(tuple, target.collect())) == sorted(map(tuple, one_shot.collect()))
 
 
+def test_merging_days_into_stored_users_again_changes_nothing(spark, sf0001):
+    logs = spark.read.parquet(f"{sf0001}/log_events.parquet")
+    middle = logs.approxQuantile("ts", [0.5], 0.01)[0]
+    stored = Target(spark, new_run_dir(spark, "t-users"), {"users": audience.USERS_BY_ID})
+    for part in (logs.filter(logs.ts >= middle), logs.filter(logs.ts < middle), logs.filter(logs.ts >= middle)):
+        audience.upsert_users(stored, part)
+    at_once = audience.latest_user_rows(audience.with_user(logs).filter("page = 'NextSong'")).select(*audience.USER_COLUMNS)
+    assert sorted(map(tuple, stored.table("users").collect())) == sorted(map(tuple, at_once.collect()))
+
+
 def test_gap_sessions_match_brute_force_with_small_buckets(spark):
     rows = _random_events(seed=21, n=1500)
     # Made-up log rows for the test; every third event is a play, session numbers cycle.

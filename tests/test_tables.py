@@ -9,7 +9,7 @@ from compare import assert_same_bag, duck
 from encore.jobs import incremental, star, warehousing
 from encore.operators.tables import TableSet, check_written
 from encore.plans import incremental as inc
-from encore.plans.loads import USERS
+from encore.plans.loads import USERS, erase_users
 from encore.session import new_run_dir
 
 
@@ -169,3 +169,18 @@ def test_replace_checks_what_was_written(spark):
         check_written(stored, USERS, 3)
     with pytest.raises(ValueError, match="written columns"):
         check_written(stored.drop("level"), USERS, 0)
+
+
+def test_no_stored_file_holds_an_erased_user(spark):
+    root = new_run_dir(spark, "t-erase")
+    tables = TableSet(spark, root)
+    tables.create_if_missing({"users": USERS})
+    # Made-up listeners.
+    rows = [(1, "A", "B", "F", "free"), (1, "A", "B", "F", "paid"), (2, "C", "D", "M", "free"), (None, None, None, None, "free")]
+    tables.replace("users", spark.createDataFrame(rows, USERS))
+    gone = spark.createDataFrame([(1,)], "user_id int")
+    assert erase_users(tables, gone, {"users": "user_id"}).collect() == [("users", 4, 2, 2)]
+    assert erase_users(tables, gone, {"users": "user_id"}).collect() == [("users", 2, 0, 2)]
+    assert {row.user_id for row in tables.table("users").collect()} == {2, None}
+    stored = spark.read.schema(USERS).option("recursiveFileLookup", "true").parquet(root)
+    assert stored.filter("user_id = 1").isEmpty() and stored.count() == 2
