@@ -27,7 +27,7 @@ from encore.plans.audience import cancellations
 from encore.functions.text import any_over_width
 from encore.plans.staging import as_json_inferred, songs_within_width, stage_events
 from encore.sources import landing
-from encore.sources.files import read_lake_sources
+from encore.sources.files import read_lake_sources, with_all_keys
 from encore.session import new_run_dir
 from encore.sources.tables import (
     LANDING_LINES, LOG_KEYS, LOG_TEXT_COLUMNS, QUALITY_RULES, STAGING_EVENTS, STAGING_SONGS, read_logs, read_songs,
@@ -203,7 +203,7 @@ def lake_star_load(spark: SparkSession, folder: str, target: str | None = None)
 
 def lake_load_from_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The lake job from JSON files below ``log_data`` and ``song_data`` in ``folder``, types inferred."""
-    logs, songs = read_lake_sources(spark, f"{folder}/log_data", f"{folder}/song_data")
+    logs, songs = with_all_keys(*read_lake_sources(spark, f"{folder}/log_data", f"{folder}/song_data"))
     return run_lake_load(spark, logs, songs, target or new_run_dir(spark, "lake-files")).row_counts(LAKE_TABLES)
 
 

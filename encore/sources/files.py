@@ -34,10 +34,16 @@ def read_json_files(
 def read_lake_sources(spark: SparkSession, log_path: str, song_path: str) -> tuple[DataFrame, DataFrame]:
     """The lake profile's inputs: log lines and whole song files, with types inferred from the values.
 
-    Text that is no JSON object is left out. Keys that no object has give NULL columns.
+    Text that is no JSON object is left out.
     """
-    sources = []
-    for path, keys, multiline in ((log_path, LOG_KEYS, False), (song_path, STAGING_SONGS.names, True)):
-        read = read_json_files(spark, path, multiline=multiline, mode="DROPMALFORMED")
-        sources.append(read.select(*(F.col(k) if k in read.columns else F.lit(None).cast("string").alias(k) for k in keys)))
-    return sources[0], sources[1]
+    logs = read_json_files(spark, log_path, mode="DROPMALFORMED")
+    return logs, read_json_files(spark, song_path, multiline=True, mode="DROPMALFORMED")
+
+
+def with_all_keys(logs: DataFrame, songs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Inferred log and song rows with exactly the expected columns; keys that no object has give NULL columns."""
+
+    def keyed(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.select(*(F.col(k) if k in rows.columns else F.lit(None).cast("string").alias(k) for k in keys))
+
+    return keyed(logs, LOG_KEYS), keyed(songs, STAGING_SONGS.names)

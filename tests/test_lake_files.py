@@ -7,7 +7,7 @@ import pytest
 from encore.jobs import warehousing
 from encore.operators.target import Target
 from encore.plans.loads import LAKE_TABLES, run_lake_load
-from encore.sources.files import read_lake_sources
+from encore.sources.files import read_lake_sources, with_all_keys
 
 
 def _land(path):
@@ -36,7 +36,7 @@ def test_load_from_files(spark, tmp_path):
 
 def test_a_failed_run_leaves_the_earlier_tables(spark, tmp_path):
     _land(tmp_path)
-    logs, songs = read_lake_sources(spark, f"{tmp_path}/log_data", f"{tmp_path}/song_data")
+    logs, songs = with_all_keys(*read_lake_sources(spark, f"{tmp_path}/log_data", f"{tmp_path}/song_data"))
     run_lake_load(spark, logs, songs, f"{tmp_path}/lake")
     with pytest.raises(Exception):
         run_lake_load(spark, logs.selectExpr("* EXCEPT (level)", "raise_error('stopped') AS level"), songs, f"{tmp_path}/lake")
