@@ -10,9 +10,12 @@ from encore.functions.clock import event_date, millis_time
 from encore.functions.numeric import round_whole
 from encore.operators.keys import with_identity
 from encore.operators.sequences import HOUR_MS
+from encore.operators.tables import stored_aside
 from encore.plans.audience import DAY_MS, with_user
 from encore.plans.staging import is_play
 
+_PAIRS_OF_TASK = 4_000_000  # song pairs that one task counts, few enough to stay in memory
+
 
 def peak_concurrent_plays(logs: DataFrame) -> DataFrame:
     """Per UTC date with plays: its plays, the most running at one moment, and the first such moment.
@@ -47,28 +50,34 @@ def peak_concurrent_plays(logs: DataFrame) -> DataFrame:
 def songs_played_together(logs: DataFrame, k: int = 10) -> DataFrame:
     """For each song the ``k`` songs that share most sessions with it, ties in code-point order.
 
-    Songs are numbered first, so pairs travel as two integers, each unordered
-    pair of a session once.
+    Songs are numbered in code-point order, so numbers stand for them until the
+    end. Each song of a session receives the session's songs as one array; pairs
+    are made and counted only where all of a song's sessions have come together.
     """
-    heard = with_user(logs).filter(
+    plays = with_user(logs).filter(
         is_play() & F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("sessionId").isNotNull()
-    ).select("user_id", "sessionId", "song", "artist").distinct()
-    songs = with_identity(
-        heard.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("sessions")), "item", start=0
+    ).select("user_id", "sessionId", "song", "artist")
+    songs = with_identity(plays.select("song", "artist").distinct().orderBy("song", "artist"), "item")
+    sessions = stored_aside(
+        plays.join(songs, ["song", "artist"]).groupBy("user_id", "sessionId")
+        .agg(F.collect_set(F.col("item").cast("int")).alias("items")).select("items")
+    )
+    size = F.size("items").cast("long")
+    pairs = sessions.agg(F.sum(size * size)).first()[0] or 0
+    heard = sessions.select(F.explode("items").alias("item"), "items").repartition(pairs // _PAIRS_OF_TASK + 1, "item")
+    shared = heard.select("item", F.explode("items").alias("other")).groupBy("item", "other").agg(
+        F.count(F.lit(1)).alias("shared_sessions")
     )
-    members = heard.join(songs, ["song", "artist"]).select("user_id", "sessionId", "item")
-    pairs = members.join(members.withColumnRenamed("item", "other"), ["user_id", "sessionId"]).filter(
-        F.col("item") < F.col("other")
-    ).groupBy("item", "other").agg(F.count(F.lit(1)).alias("shared_sessions"))
-    both_ways = pairs.select("shared_sessions", F.inline(F.array(
-        F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")),
-    )))
+    # A song's pair with itself counts its sessions; it comes first, at position 0.
+    order = Window.partitionBy("item").orderBy(F.col("item") != F.col("other"), F.desc("shared_sessions"), "other")
+    top = shared.select(
+        "*", F.row_number().over(order).alias("_row"),
+        F.first("shared_sessions").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("_sessions"),
+    ).filter(F.col("_row") <= k + 1).filter(F.col("item") != F.col("other"))
     others = songs.select(
         F.col("item").alias("other"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist")
     )
-    order = Window.partitionBy("item").orderBy(F.desc("shared_sessions"), "other_song", "other_artist")
-    top = both_ways.join(others, "other").withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
-    return top.join(songs, "item").select(
-        "song", "artist", "other_song", "other_artist", "position", "shared_sessions",
-        (F.col("shared_sessions") / F.col("sessions")).alias("share"),
+    return top.join(others, "other").join(songs, "item").select(
+        "song", "artist", "other_song", "other_artist", (F.col("_row") - 1).alias("position"), "shared_sessions",
+        (F.col("shared_sessions") / F.col("_sessions")).alias("share"),
     )

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -53,3 +54,13 @@ def test_hour_slice_range_reaches_the_scan(spark, sf0001):
     rows = hour_rows(spark, read_logs(spark, sf0001), read_songs(spark, sf0001), [dt.datetime(2018, 11, 5, 3)])
     plan = _plan(rows)
     assert "GreaterThanOrEqual(ts,1541386800000)" in plan and "LessThan(ts,1541390400000)" in plan
+
+
+def test_song_pairs_are_counted_where_they_are_made(spark, sf0001, monkeypatch):
+    from encore.jobs import catalogue
+    from encore.plans import together
+
+    monkeypatch.setattr(together, "_PAIRS_OF_TASK", 100)
+    plan = _plan(catalogue.songs_played_together(spark, sf0001))
+    assert "hashpartitioning(item#" in plan
+    assert not re.search(r"hashpartitioning\(item#\w+, other#", plan)
