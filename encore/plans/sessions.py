@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from encore.functions.clock import millis_time
+from encore.operators.dedup import distinct_parts
 from encore.operators.graph import connected_components, star_edges
 from encore.operators.sequences import HOUR_MS
 from encore.plans.staging import analytic_user_id, is_play
@@ -14,13 +15,14 @@ from encore.plans.staging import analytic_user_id, is_play
 GAP_MS = 30 * 60 * 1000
 
 
-def _users_of_distinct_rows(logs: DataFrame) -> DataFrame:
-    return logs.distinct().withColumn("user_id", analytic_user_id()).filter(F.col("user_id").isNotNull())
+def _users_of_distinct_rows(logs: DataFrame, columns: list[str]) -> DataFrame:
+    rows = distinct_parts(logs.filter(analytic_user_id().isNotNull()), ["userId", *columns])
+    return rows.withColumn("user_id", analytic_user_id())
 
 
 def session_summary(logs: DataFrame) -> DataFrame:
     """Per (user, logged session number): span, events, plays and distinct songs played."""
-    rows = _users_of_distinct_rows(logs).filter(F.col("sessionId").isNotNull())
+    rows = _users_of_distinct_rows(logs.filter(F.col("sessionId").isNotNull()), ["sessionId", "ts", "page", "song"])
     return rows.groupBy("user_id", F.col("sessionId").alias("session_id")).agg(
         F.min("ts").alias("_first"),
         F.max("ts").alias("_last"),
@@ -46,7 +48,7 @@ def gap_sessions(logs: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = HOUR_MS
     before it exceeds ``gap_ms``. A user with a third of all events never meets
     a single task, and the events are not revisited after the first pass.
     """
-    rows = _users_of_distinct_rows(logs).select(
+    rows = _users_of_distinct_rows(logs, ["ts", "page", "sessionId"]).select(
         "user_id", "ts", "page", "sessionId",
         F.call_function("div", F.col("ts"), F.lit(bucket_ms)).alias("_bucket"),
     )

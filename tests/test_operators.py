@@ -297,3 +297,11 @@ def test_conversions_match_brute_force_with_small_buckets(spark):
     for bucket in (600_000, 3_600_000):
         got = {tuple(r) for r in audience.conversions(logs, bucket_ms=bucket).collect()}
         assert got == want
+
+
+def test_distinct_parts_tells_rows_apart_by_every_column(spark):
+    from encore.operators.dedup import distinct_parts
+
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (1, None, None), (2, None, None)]
+    df = spark.createDataFrame(rows, "n int, x string, y string")
+    assert sorted(r.n for r in distinct_parts(df, ["n"]).collect()) == [1, 1, 1, 2]
