@@ -8,6 +8,7 @@ from pyspark.sql import Window
 
 from encore.functions.clock import event_date, millis_time
 from encore.functions.numeric import round_whole
+from encore.operators.dedup import distinct_parts
 from encore.operators.keys import with_identity
 from encore.operators.sequences import HOUR_MS
 from encore.operators.tables import stored_aside
@@ -25,7 +26,7 @@ def peak_concurrent_plays(logs: DataFrame) -> DataFrame:
     more than an hour's moments.
     """
     whole = round_whole("length").cast("long")
-    plays = logs.distinct().filter(is_play() & (whole > 0)).select("ts", (F.col("ts") + whole * 1000).alias("_end"))
+    plays = distinct_parts(logs.filter(is_play() & (whole > 0)), ["ts", "length"]).select("ts", (F.col("ts") + whole * 1000).alias("_end"))
     midnight = F.col("ts") - F.pmod("ts", F.lit(DAY_MS))
     # A change of zero at midnight makes what is carried over a moment of the new date.
     changes = plays.select(F.inline(F.array(*[
