@@ -64,3 +64,11 @@ def test_song_pairs_are_counted_where_they_are_made(spark, sf0001, monkeypatch):
     plan = _plan(catalogue.songs_played_together(spark, sf0001))
     assert "hashpartitioning(item#" in plan
     assert not re.search(r"hashpartitioning\(item#\w+, other#", plan)
+
+
+@pytest.mark.parametrize("name", ["session_summary", "session_gap_windows", "peak_concurrent_plays"])
+def test_repeated_events_are_found_without_shuffling_whole_rows(spark, sf0001, name):
+    from encore.jobs import catalogue
+
+    job = getattr(analytics, name, None) or getattr(catalogue, name)
+    assert not re.search(r"hashpartitioning\([^)]*userAgent#", _plan(job(spark, sf0001)))
