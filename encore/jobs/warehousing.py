@@ -15,7 +15,7 @@ from encore.jobs.star import (
     ARTISTS_HOURLY_SQL, FACT_HOURLY_SQL, MATCH_EXACT_SQL, SONGS_HOURLY_SQL, USERS_HOURLY_SQL, USERS_LAKE_SQL,
 )
 from encore.operators.quality import enforce, require_not_null
-from encore.operators.tables import TableSet
+from encore.operators.tables import TableSet, stored_aside
 from encore.operators.target import Target
 from encore.plans import hourly, lake, warehouse
 from encore.plans.loads import (
@@ -181,7 +181,7 @@ def insert_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct warehouse fact candidates inserted by position with a generated identity key."""
     tables = _tables(spark, "insert")
     tables.create_if_missing({"songplay": SONGPLAY_IDENTITY})
-    candidates = warehouse.fact_candidates(*_inputs(spark, folder))
+    candidates = stored_aside(warehouse.fact_candidates(*_inputs(spark, folder)))
     require_not_null(candidates, warehouse.FACT_REQUIRED, "songplay")
     tables.insert_by_position("songplay", candidates, warehouse.CANDIDATE_COLUMNS, identity="songplay_id")
     return tables.table("songplay")
