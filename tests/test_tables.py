@@ -184,3 +184,40 @@ def test_no_stored_file_holds_an_erased_user(spark):
     assert {row.user_id for row in tables.table("users").collect()} == {2, None}
     stored = spark.read.schema(USERS).option("recursiveFileLookup", "true").parquet(root)
     assert stored.filter("user_id = 1").isEmpty() and stored.count() == 2
+
+
+def test_hourly_load_stores_its_fact_once(spark, sf0001, monkeypatch):
+    from encore.jobs import warehousing
+    from encore.plans import loads
+
+    def aside(_):
+        raise AssertionError("the fact was stored a second time")
+
+    monkeypatch.setattr(loads, "stored_aside", aside)
+    counts = {r.table_name: r.row_count for r in warehousing.hourly_star_load(spark, sf0001).collect()}
+    assert counts["songplays"] == counts["time"] > 0
+
+
+def test_inserted_candidates_are_computed_once(spark, sf0001, monkeypatch):
+    from encore.jobs import warehousing
+
+    stored = []
+    monkeypatch.setattr(warehousing, "stored_aside", lambda rows: stored.append(rows) or rows, raising=False)
+    assert warehousing.insert_by_position(spark, sf0001).count() > 0
+    assert len(stored) == 1
+
+
+def test_erased_users_are_stored_before_tables_are_searched_for_them(spark, monkeypatch):
+    from encore.operators.tables import TableSet
+    from encore.plans import loads
+    from encore.session import new_run_dir
+
+    stored = []
+    aside = loads.stored_aside
+    monkeypatch.setattr(loads, "stored_aside", lambda rows: stored.append(rows) or aside(rows))
+    rows = spark.createDataFrame([(1,), (2,), (2,)], "user_id int")
+    tables = TableSet(spark, new_run_dir(spark, "erased-small"))
+    tables.create_if_missing({"t": rows.schema})
+    tables.append("t", rows)
+    report = loads.erase_users(tables, rows.filter("user_id = 2"), {"t": "user_id"}).first()
+    assert (len(stored), report.rows_before, report.rows_erased, report.rows_after) == (1, 3, 2, 1)
