@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.clock import hour_start
+from encore.operators.tables import COMPRESSION
 from encore.plans.hourly import fact_from_staged, staged_plays
 
 HOUR_MS = 3_600_000
@@ -74,7 +75,7 @@ def replace_hours(
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("hour_start")
-        .parquet(target)
+        .parquet(target, compression=COMPRESSION)
     )
 
 
