@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.clock import epoch, epoch_seconds, start_time
+from encore.operators.tables import COMPRESSION
 from encore.plans.hourly import fact_from_staged
 from encore.plans.staging import is_play, stage_events
 from encore.sources.tables import RAW_LOG
@@ -64,6 +65,7 @@ def load_new_log_files(
         fact = fact_from_staged(plays, catalogue, extra=["log_file"])
         query = (
             fact.writeStream.format("parquet")
+            .option("compression", COMPRESSION)
             .option("path", target)
             .option("checkpointLocation", checkpoint)
             .outputMode("append")
