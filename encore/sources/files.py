@@ -8,6 +8,8 @@ Prefix reads take every file at any depth below the prefix.
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +39,10 @@ def read_lake_sources(spark: SparkSession, log_path: str, song_path: str) -> tup
     Text that is no JSON object is left out.
     """
     logs = read_json_files(spark, log_path, mode="DROPMALFORMED")
-    return logs, read_json_files(spark, song_path, multiline=True, mode="DROPMALFORMED")
+    # Read as text first: a multi-line JSON read hands the list of all files to each of them.
+    texts = spark.read.option("recursiveFileLookup", "true").text(song_path, wholetext=True)
+    songs = texts.select(F.regexp_replace("value", "^\ufeff", "")).rdd.map(itemgetter(0))
+    return logs, spark.read.json(songs, mode="DROPMALFORMED")
 
 
 def with_all_keys(logs: DataFrame, songs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -42,3 +42,15 @@ def test_a_failed_run_leaves_the_earlier_tables(spark, tmp_path):
         run_lake_load(spark, logs.selectExpr("* EXCEPT (level)", "raise_error('stopped') AS level"), songs, f"{tmp_path}/lake")
     target = Target(spark, f"{tmp_path}/lake")
     assert [target.table(name).count() for name in LAKE_TABLES] == [3, 3, 3, 8, 8]
+
+
+def test_song_files_are_read_without_a_list_of_all_files(spark, tmp_path):
+    _land(tmp_path)
+    # Made up for the test: a file that begins with a byte order mark.
+    (tmp_path / "song_data" / "marked.json").write_text('\ufeff{"song_id":\n "SO7", "title": "ü\\n"}', encoding="utf-8")
+    _, songs = read_lake_sources(spark, f"{tmp_path}/log_data", f"{tmp_path}/song_data")
+    assert dict(songs.dtypes) == {
+        "artist_id": "string", "artist_name": "string", "duration": "double", "song_id": "string", "title": "string", "year": "bigint"}
+    assert sorted(map(tuple, songs.select("song_id", "title").collect())) == [("SO0", "S0"), ("SO1", "S1"), ("SO2", "S2"), ("SO7", "ü\n")]
+    # A read of JSON files would list them here, and send that list along with each one.
+    assert songs.inputFiles() == []
