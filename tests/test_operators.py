@@ -4,6 +4,8 @@ import random
 from collections import defaultdict
 
 from compare import duck
+from pyspark.sql import functions as F
+
 from encore.jobs import analytics
 from encore.operators import dedup, graph, keys, ranking, sequences
 from encore.operators.target import Target
@@ -110,6 +112,22 @@ def test_identity_numbering_is_dense_whatever_the_partitioning(spark):
     assert numbered.select("v").distinct().count() == 1000
 
 
+def test_stored_rows_are_numbered_without_storing_them_again(spark, tmp_path, monkeypatch):
+    spark.range(100).repartition(7).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    ordered = spark.range(0, 900, 3).orderBy(F.desc("id"))
+
+    def stored_again(*_, **__):
+        raise AssertionError("rows were stored again")
+
+    # A checkpoint would hold the rows without compression.
+    monkeypatch.setattr(type(stored), "checkpoint", stored_again)
+    assert [r["id"] for r in keys.with_identity(ordered, "k").orderBy("k").collect()] == list(range(897, -1, -3))
+    monkeypatch.setattr(keys, "new_run_dir", stored_again)
+    numbered = keys.with_identity(stored.select(F.col("id").alias("v")), "k", start=3, stored=True).collect()
+    assert sorted(r["k"] for r in numbered) == list(range(3, 103)) and {r["v"] for r in numbered} == set(range(100))
+
+
 def test_unique_ids_distinct_for_repeated_rows(spark):
     df = spark.createDataFrame([(1,)] * 50, "a int").repartition(4)
     ids = [r["rid"] for r in keys.unique_ids(df, "rid").collect()]
