@@ -22,17 +22,18 @@ _RANGE = 40  # bits for the rows of a day; the day's number goes above them
 _FIRST = dt.date(1970, 1, 1)
 
 
-def load_fact_day(target: Target, day: dt.date, rows: DataFrame) -> None:
+def load_fact_day(target: Target, day: dt.date, rows: DataFrame, stored: bool = False) -> None:
     """Append one day's fact rows with their keys; those without a required column go to quarantine.
 
-    A day that was loaded before is left alone.
+    A day that was loaded before is left alone. Rows that are all rows of some stored
+    files (``stored``) are not stored again to number them.
     """
     try:
         load = target.load(f"day {day.isoformat()}")
     except LoadedBefore:
         return
     with load:
-        numbered = with_identity(rows, "songplay_id", start=(day - _FIRST).days << _RANGE)
+        numbered = with_identity(rows, "songplay_id", start=(day - _FIRST).days << _RANGE, stored=stored)
         load.write_required("songplay", numbered.select("songplay_id", *rows.columns), FACT_REQUIRED, "songplay_quarantine")
 
 
@@ -47,7 +48,8 @@ def backfill_days(target: Target, candidates: DataFrame, at_once: int = 4) -> No
     days = [row["_day"] for row in by_day.select("_day").distinct().collect()]
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         loads = [
-            pool.submit(load_fact_day, target, day, by_day.filter(F.col("_day") == F.lit(day)).select(*candidates.columns)) for day in days
+            pool.submit(load_fact_day, target, day, by_day.filter(F.col("_day") == F.lit(day)).select(*candidates.columns), True)
+            for day in days
         ]
         for load in loads:
             load.result()
